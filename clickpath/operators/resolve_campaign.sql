@@ -1,0 +1,9 @@
+-- Repaired campaign name per raw event.
+SELECT event_timestamp, user_pseudo_id, event_name,
+  CASE
+      WHEN event_name IN ('first_visit', 'first_open') AND collected_traffic_source.manual_campaign_name IS NULL THEN traffic_source.name
+      WHEN collected_traffic_source.manual_source = 'google' AND collected_traffic_source.manual_medium IN ('organic', 'youtube') AND collected_traffic_source.gclid IS NOT NULL THEN '(cpc)'
+      WHEN collected_traffic_source.dclid IS NOT NULL AND collected_traffic_source.gclid IS NULL THEN '(cpm)'
+      ELSE collected_traffic_source.manual_campaign_name
+    END AS treated_manual_campaign_name
+FROM ga_events

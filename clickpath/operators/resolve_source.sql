@@ -1,0 +1,10 @@
+-- Repaired traffic source per raw event.
+SELECT event_timestamp, user_pseudo_id, event_name,
+  CASE
+      WHEN event_name IN ('first_visit', 'first_open') AND collected_traffic_source.manual_source IS NULL THEN traffic_source.source
+      WHEN collected_traffic_source.manual_source = 'google' AND collected_traffic_source.manual_medium IN ('organic', 'youtube') AND collected_traffic_source.gclid IS NOT NULL THEN 'google'
+      WHEN (collected_traffic_source.gclid IS NOT NULL OR list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value LIKE '%gbraid%' OR list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value LIKE '%wbraid%') THEN 'google'
+      WHEN collected_traffic_source.dclid IS NOT NULL AND collected_traffic_source.gclid IS NULL THEN 'dbm'
+      ELSE collected_traffic_source.manual_source
+    END AS treated_manual_source
+FROM ga_events
