@@ -19,6 +19,7 @@ from clickpath.schemas import ATTRIBUTION_COLUMNS, FLAT_COLUMNS, FLAT_SCHEMA
 from clickpath.sources.export import read_event_shards
 
 PROGRESS_DIR = "_backfill_progress"
+SHARD_COLUMN = "table_suffix"
 
 
 def read_flat_events(spark: SparkSession, path: str) -> DataFrame:
@@ -43,17 +44,25 @@ def filter_report_window(flat: DataFrame, start, end, platform: str | None = Non
     return _platform_filter(rows, platform).select(*ATTRIBUTION_COLUMNS)
 
 
-def write_flat_events(df: DataFrame, path: str) -> None:
+def write_flat_events(df: DataFrame, path: str, shard: str | None = None) -> None:
     """Replace the event_date partitions present in df; keep all others.
 
-    Input shards are one day each, so each task writes into one partition
-    and no shuffle is needed to keep files large.
+    With shard given, the table is partitioned by event_date and then by the
+    shard the rows came from, and only that shard's partitions are replaced:
+    a shard may hold late rows of earlier days, and loading it must not drop
+    what other shards wrote for those days. Input shards are one day each,
+    so each task writes into few partitions and no shuffle is needed to keep
+    files large.
     """
+    rows = df.select(*FLAT_COLUMNS)
+    partitions = ["event_date"]
+    if shard is not None:
+        rows = rows.withColumn(SHARD_COLUMN, F.lit(shard))
+        partitions.append(SHARD_COLUMN)
     (
-        df.select(*FLAT_COLUMNS)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
@@ -78,7 +87,8 @@ def _done_suffixes(spark: SparkSession, path: str) -> set[str]:
 def backfill_flat_events(spark: SparkSession, raw_paths, path: str, start: str, end: str) -> list[str]:
     """Flatten every daily shard with suffix in [start, end] into the table.
 
-    Each shard is written and committed on its own, then recorded in a
+    Each shard is written and committed on its own (into its own
+    event_date/table_suffix partitions, see write_flat_events), then recorded in a
     progress folder inside the table (ignored by readers, as its name starts
     with '_'). A rerun after a stop skips recorded shards and redoes the
     rest; a day written but not yet recorded is simply replaced again.
@@ -91,7 +101,7 @@ def backfill_flat_events(spark: SparkSession, raw_paths, path: str, start: str,
     for suffix in suffixes:
         if suffix in done:
             continue
-        write_flat_events(normalize_events(read_event_shards(spark, raw_paths, suffix)), path)
+        write_flat_events(normalize_events(read_event_shards(spark, raw_paths, suffix)), path, shard=suffix)
         spark.createDataFrame([(suffix,)], "table_suffix string").write.mode("append").parquet(
             f"{path}/{PROGRESS_DIR}"
         )
