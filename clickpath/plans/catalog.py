@@ -10,8 +10,6 @@ store's reporting uses; every job accepts its own.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +18,15 @@ from clickpath.config import (
     LOOKBACK_SECONDS,
     WEB_PLATFORM,
     ReportConfig,
-    as_date,
     blended_preset,
     daily_preset,
     range_preset,
 )
 from clickpath.operators import audits, credit, metrics, normalize, sessions, touches
+from clickpath.streaming import intraday
 from clickpath.plans import daily, reports
 from clickpath.runtime import materialize, new_run_dir
-from clickpath.schemas import FLAT_SUMMARY_COLUMNS, RAW_EVENT_SCHEMA
+from clickpath.schemas import FLAT_SUMMARY_COLUMNS, REPORT_COLUMNS
 from clickpath.sources import export, flat_table
 
 PERIOD = ("2025-12-01", "2025-12-31")
@@ -469,3 +467,37 @@ def device_user_components(spark: SparkSession, root: str) -> DataFrame:
     from clickpath.operators.identity import device_user_components as components
 
     return components(flat_events(spark, root))
+
+
+# Streaming over the intraday export
+
+
+def _intraday_stream(spark: SparkSession, root: str) -> DataFrame:
+    return intraday.read_intraday_stream(spark, root, "ga_events_intraday.parquet")
+
+
+def stream_normalize_intraday(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_normalize_intraday")
+    intraday.normalize_intraday(_intraday_stream(spark, root), f"{run}/flat", f"{run}/checkpoint")
+    return flat_table.read_flat_events(spark, f"{run}/flat").select(*FLAT_SUMMARY_COLUMNS)
+
+
+def stream_dedupe_intraday(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_dedupe_intraday")
+    stream = _intraday_stream(spark, root)
+    intraday.dedupe_intraday(stream, f"{run}/distinct", f"{run}/checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{run}/distinct")
+
+
+def stream_intraday_totals(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_intraday_totals")
+    intraday.intraday_totals(_intraday_stream(spark, root), f"{run}/totals", f"{run}/checkpoint")
+    return intraday.intraday_totals_table(spark, f"{run}/totals")
+
+
+def stream_session_attribution(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_session_attribution")
+    intraday.session_attribution_stream(
+        _intraday_stream(spark, root), flat_events(spark, root), f"{run}/flat", f"{run}/report", f"{run}/checkpoint"
+    )
+    return spark.read.parquet(f"{run}/report").select(*REPORT_COLUMNS)
