@@ -9,8 +9,9 @@ _SLOT_FIELDS = {"string": "string_value", "int": "int_value", "double": "double_
 
 
 def param_keys(params: Column) -> Column:
-    """The keys of a parameter array, in array order (computed once per row)."""
-    return F.transform(params, lambda p: p["key"])
+    """The keys of a parameter array, in array order (a plain field
+    projection, so it stays inside generated code)."""
+    return params["key"]
 
 
 def param_value(params: Column, keys: Column, key: str, slot: str) -> Column:

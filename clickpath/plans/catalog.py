@@ -25,7 +25,7 @@ from clickpath.config import (
 from clickpath.operators import audits, credit, metrics, normalize, sessions, touches
 from clickpath.streaming import intraday
 from clickpath.plans import daily, reports
-from clickpath.runtime import materialize, new_run_dir
+from clickpath.runtime import materialize, new_run_dir, tune_session
 from clickpath.schemas import FLAT_SUMMARY_COLUMNS, REPORT_COLUMNS
 from clickpath.sources import export, flat_table
 
@@ -37,18 +37,22 @@ def table(root: str, name: str) -> str:
 
 
 def flat_events(spark: SparkSession, root: str) -> DataFrame:
+    tune_session(spark)
     return flat_table.read_flat_events(spark, table(root, "events_treated"))
 
 
 def raw_daily(spark: SparkSession, root: str) -> DataFrame:
+    tune_session(spark)
     return export.read_raw_events(spark, table(root, "ga_events"))
 
 
 def raw_intraday(spark: SparkSession, root: str) -> DataFrame:
+    tune_session(spark)
     return export.read_raw_events(spark, table(root, "ga_events_intraday"))
 
 
 def raw_all(spark: SparkSession, root: str) -> DataFrame:
+    tune_session(spark)
     return export.read_raw_events(spark, table(root, "ga_events"), table(root, "ga_events_intraday"))
 
 
@@ -473,6 +477,7 @@ def device_user_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _intraday_stream(spark: SparkSession, root: str) -> DataFrame:
+    tune_session(spark)
     return intraday.read_intraday_stream(spark, root, "ga_events_intraday.parquet")
 
 

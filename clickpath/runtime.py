@@ -49,3 +49,18 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Session settings the jobs rely on for speed; applied only where the user
+# kept Spark's default. HotSpot does not JIT-compile methods over 8,000
+# bytes of bytecode, and the flattening projection (32 parameter lookups,
+# the source rules) produces larger whole-stage methods that then run
+# interpreted, about ten times slower; at this limit Spark compiles that
+# stage per operator instead.
+TUNED_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": ("65535", "8000")}
+
+
+def tune_session(spark: SparkSession) -> None:
+    for key, (default, value) in TUNED_DEFAULTS.items():
+        if spark.conf.get(key, default) == default:
+            spark.conf.set(key, value)
