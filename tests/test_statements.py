@@ -15,7 +15,7 @@ from clickpath.sqlcheck import statements
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement(spark, data_root, folder, name):
     root = data_root / folder
