@@ -110,12 +110,14 @@ def collapse_sessions(
     by_platform: bool = False,
     one_row_per_session: bool = False,
     with_user: bool = False,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per session key and distinct vendor channel (NULL is a value).
 
     by_platform splits further by platform; with_user adds the session's
     first logged-in user. one_row_per_session keeps only the vendor channel
-    of the earliest event that has one.
+    of the earliest event that has one. scope columns are extra grouping
+    keys carried to the output.
     """
     aggregates = session_summary_aggregates()
     vendor = F.col("ga_session_attr")
@@ -130,7 +132,7 @@ def collapse_sessions(
         aggregates.append(F.collect_set(F.struct(*fields)).alias("_variants"))
     if with_user:
         aggregates.append(_first_by_time(F.col("user_id")).alias("user_id"))
-    sessions = keyed.groupBy(*SESSION_KEY).agg(*aggregates)
+    sessions = keyed.groupBy(*scope, *SESSION_KEY).agg(*aggregates)
     if not one_row_per_session:
         sessions = sessions.select("*", F.explode("_variants").alias("_variant")).select(
             "*", "_variant.*"
@@ -140,7 +142,7 @@ def collapse_sessions(
         columns.append("platform")
     if with_user:
         columns.append("user_id")
-    return _with_session_id(sessions).select(*columns, NUMBER)
+    return _with_session_id(sessions).select(*columns, NUMBER, *scope)
 
 
 def session_table(keyed: DataFrame, aggregates: list[Column]) -> DataFrame:

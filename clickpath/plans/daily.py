@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from clickpath.config import as_date
 from clickpath.functions import param_keys
 from clickpath.operators.normalize import normalize_events
-from clickpath.plans.reports import daily_device_report, report_days
+from clickpath.plans.reports import daily_device_report, daily_device_reports, report_days
 from clickpath.schemas import RAW_EVENT_SCHEMA, REPORT_COLUMNS
 from clickpath.sources.export import DAILY_SUFFIX_PATTERN, read_event_shards, yesterday_suffix
 from clickpath.sources.flat_table import read_flat_events, write_flat_events
@@ -56,10 +56,10 @@ def daily_refresh_report(spark: SparkSession, raw_paths, flat_path: str, report_
 
 def backfill_daily_reports(spark: SparkSession, flat: DataFrame, report_path: str, start, end) -> DataFrame:
     """The daily report of every day in [start, end], each from its own
-    31-day history, each day's rows replaced on its own."""
+    31-day history, computed in one job; the write replaces exactly the
+    report days it holds."""
+    write_report_days(daily_device_reports(flat, start, end), report_path)
     days = report_days(start, end)
-    for day in days:
-        write_report_days(daily_device_report(flat, day + dt.timedelta(days=1)), report_path)
     rows = read_report(spark, report_path)
     return rows.where(F.col("event_date").between(F.lit(days[0]), F.lit(days[-1])))
 

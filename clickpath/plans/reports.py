@@ -169,6 +169,43 @@ def unjoined_session_metrics(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
     )
 
 
+def daily_device_reports(flat: DataFrame, start, end) -> DataFrame:
+    """The daily device report of every day R in [start, end] in one job,
+    each day computed from its own history [R - 30, R] exactly as a separate
+    daily run would.
+
+    Session ids are repaired once (the repair only looks within a device's
+    day, so it does not depend on the report day). Each keyed event is then
+    repeated for every report day whose history holds it (at most
+    pad_days + 1 times) and its device id is scoped by that day, so that
+    sessions, lookbacks and the metrics join never mix report days; the
+    session date must equal the scope day. The scoped device id only exists
+    inside the job: the report carries no ids, and per-day distinct counts
+    are unchanged by a prefix shared within the day.
+    """
+    first, last = as_date(start), as_date(end)
+    cfg = daily_preset(first + dt.timedelta(days=1)).with_(start=first, end=last)
+    keyed = keyed_events(flat, cfg)
+    scope = F.explode(
+        F.sequence(
+            F.greatest(F.col("event_date"), F.lit(first)),
+            F.least(F.date_add(F.col("event_date"), cfg.pad_days), F.lit(last)),
+        )
+    )
+    scoped = keyed.select("*", scope.alias("_day")).withColumn("user_pseudo_id", _scoped_device("_day"))
+    sessions = materialize(collapse_sessions(scoped, scope=("_day",)))
+    credited = attribute_sessions(sessions, cfg)
+    dated = credited.where(F.col("event_date") == F.col("_day")).drop("_day")
+    events = in_period(flat, cfg).where(F.col("platform") == cfg.metrics_platform)
+    events = events.withColumn("user_pseudo_id", _scoped_device("event_date"))
+    joined = join_session_metrics(session_metrics(events, purchase_mode=cfg.purchase_mode), dated)
+    return channel_report(joined)
+
+
+def _scoped_device(day: str):
+    return F.concat(F.col(day).cast("string"), F.lit("#"), F.col("user_pseudo_id"))
+
+
 def report_days(start, end) -> list[dt.date]:
     first, last = as_date(start), as_date(end)
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
