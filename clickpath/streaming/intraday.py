@@ -13,15 +13,13 @@ follows arrival and no row is dropped for being late by its own clock.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.config import PURCHASE_EVENT
 from clickpath.functions import parse_export_date
 from clickpath.operators.normalize import normalize_events
-from clickpath.plans.reports import daily_device_report, report_days
+from clickpath.plans.reports import daily_device_reports
 from clickpath.schemas import FLAT_COLUMNS, RAW_EVENT_SCHEMA
 from clickpath.sources.flat_table import read_flat_events
 
@@ -173,13 +171,9 @@ def session_attribution_stream(
             return
         last = stored.agg(F.max("event_date")).first()[0]
         flat = history.select(*FLAT_COLUMNS).unionByName(stored.select(*FLAT_COLUMNS))
-        reports = [daily_device_report(flat, day + dt.timedelta(days=1)) for day in report_days(touched, last)]
-        combined = reports[0]
-        for report in reports[1:]:
-            combined = combined.unionByName(report)
-        combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "event_date"
-        ).parquet(report_out)
+        daily_device_reports(flat, touched, last).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("event_date").parquet(report_out)
 
     writer = stream.writeStream.foreachBatch(absorb).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
