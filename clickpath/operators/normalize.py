@@ -54,10 +54,10 @@ def _with_keys(raw: DataFrame) -> DataFrame:
     return raw.withColumn(_KEYS, param_keys(F.col("event_params")))
 
 
-def _param(name: str) -> Column:
+def _param(name: str, strict: bool = False) -> Column:
     for column, key, slot in PARAM_COLUMNS:
         if column == name:
-            return param_value(F.col("event_params"), F.col(_KEYS), key, slot)
+            return param_value(F.col("event_params"), F.col(_KEYS), key, slot, strict)
     raise KeyError(name)
 
 
@@ -72,8 +72,8 @@ def struct_columns() -> dict[str, Column]:
     return {name: F.col(path) for name, path in STRUCT_FIELDS}
 
 
-def param_columns() -> dict[str, Column]:
-    return {name: _param(name) for name, _, _ in PARAM_COLUMNS}
+def param_columns(strict: bool = False) -> dict[str, Column]:
+    return {name: _param(name, strict) for name, _, _ in PARAM_COLUMNS}
 
 
 def platform_column() -> Column:
@@ -158,9 +158,10 @@ def flatten_event_structs(raw: DataFrame) -> DataFrame:
     return _identified(raw, struct_columns())
 
 
-def extract_event_params(raw: DataFrame) -> DataFrame:
-    """The 32 known parameters as typed columns, first entry per key."""
-    return _identified(raw, param_columns(), keys=True)
+def extract_event_params(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """The 32 known parameters as typed columns, first entry per key (with
+    strict, a repeated known key fails the job)."""
+    return _identified(raw, param_columns(strict), keys=True)
 
 
 def classify_platform(raw: DataFrame) -> DataFrame:
@@ -190,7 +191,7 @@ def resolve_campaign(raw: DataFrame) -> DataFrame:
     return _identified(raw, {"treated_manual_campaign_name": campaign_column()}, keys=True)
 
 
-def normalize_events(raw: DataFrame) -> DataFrame:
+def normalize_events(raw: DataFrame, strict: bool = False) -> DataFrame:
     """All 74 flat columns in stored order, one row per raw row."""
     columns: dict[str, Column] = {
         "user_pseudo_id": F.col("user_pseudo_id"),
@@ -208,5 +209,5 @@ def normalize_events(raw: DataFrame) -> DataFrame:
     }
     columns.update(time_columns())
     columns.update(struct_columns())
-    columns.update(param_columns())
+    columns.update(param_columns(strict))
     return _with_keys(raw).select(*[columns[name].alias(name) for name in FLAT_COLUMNS])

@@ -434,6 +434,10 @@ def blended_report_web_history(spark: SparkSession, root: str, start=PERIOD[0],
     return _report(spark, root, cfg)
 
 
+def attribution_lag_profile(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    return reports.attribution_lag_profile(flat_events(spark, root), range_preset(start, end))
+
+
 def approx_channel_report(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
     cfg = range_preset(start, end)
     return audits.approx_report(reports.joined_sessions(flat_events(spark, root), cfg))

@@ -206,6 +206,36 @@ def _scoped_device(day: str):
     return F.concat(F.col(day).cast("string"), F.lit("#"), F.col("user_pseudo_id"))
 
 
+LAG_BANDS = (("under_1h", 3_600), ("1h_1d", 86_400), ("1d_7d", 604_800))
+
+
+def attribution_lag_profile(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """How sessions dated in the period got their channel, per day.
+
+    credit: 'own_touch' (the session's first event is tagged), 'inherited'
+    (last touch of an earlier session within the lookback) or 'direct'
+    (nothing to inherit). For inherited credit, lag_band is the time from
+    the donor session's start to this session's start; NULL otherwise.
+    Counts distinct sessions and devices, so a session with several vendor
+    channels counts once.
+    """
+    sessions = session_rows(keyed_events(flat, cfg), cfg)
+    credited = in_period(lookback_device(sessions, cfg.lookback_seconds), cfg)
+    own = F.col("first_value_traffic_source").isNotNull()
+    credit = F.when(own, "own_touch").when(F.col("session_attribution").isNotNull(), "inherited").otherwise("direct")
+    lag = F.col("first_event_timestamp_seconds") - F.col("attribution_second")
+    band = None
+    for name, limit in LAG_BANDS:
+        band = F.when(lag < limit, name) if band is None else band.when(lag < limit, name)
+    band = band.otherwise("7d_plus")
+    profiled = credited.withColumns(
+        {"credit": credit, "lag_band": F.when(~own & F.col("attribution_second").isNotNull(), band)}
+    )
+    return profiled.groupBy("event_date", "credit", "lag_band").agg(
+        F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_pseudo_id").alias("devices")
+    )
+
+
 def report_days(start, end) -> list[dt.date]:
     first, last = as_date(start), as_date(end)
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]

@@ -122,3 +122,10 @@ def test_first_visit_rule_beats_click_id_even_when_null(spark):
 def test_flattening_needs_no_shuffle(spark):
     plan = normalize.normalize_events(raw_frame(spark, [raw_event()]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_strict_extraction_fails_on_a_repeated_key(spark):
+    raw = raw_frame(spark, [raw_event(event_params=[param("coupon", string="a"), param("coupon", string="b")])])
+    assert normalize.extract_event_params(raw).first().ep_coupon == "a"
+    with pytest.raises(PySparkException):
+        normalize.extract_event_params(raw, strict=True).collect()
