@@ -191,8 +191,9 @@ def resolve_campaign(raw: DataFrame) -> DataFrame:
     return _identified(raw, {"treated_manual_campaign_name": campaign_column()}, keys=True)
 
 
-def normalize_events(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """All 74 flat columns in stored order, one row per raw row."""
+def normalize_events(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All 74 flat columns in stored order, one row per raw row; keep names
+    raw columns carried along after them."""
     columns: dict[str, Column] = {
         "user_pseudo_id": F.col("user_pseudo_id"),
         "user_id": F.col("user_id"),
@@ -210,4 +211,4 @@ def normalize_events(raw: DataFrame, strict: bool = False) -> DataFrame:
     columns.update(time_columns())
     columns.update(struct_columns())
     columns.update(param_columns(strict))
-    return _with_keys(raw).select(*[columns[name].alias(name) for name in FLAT_COLUMNS])
+    return _with_keys(raw).select(*[columns[name].alias(name) for name in FLAT_COLUMNS], *keep)

@@ -44,21 +44,22 @@ def filter_report_window(flat: DataFrame, start, end, platform: str | None = Non
     return _platform_filter(rows, platform).select(*ATTRIBUTION_COLUMNS)
 
 
-def write_flat_events(df: DataFrame, path: str, shard: str | None = None) -> None:
+def write_flat_events(df: DataFrame, path: str, by_shard: bool = False) -> None:
     """Replace the event_date partitions present in df; keep all others.
 
-    With shard given, the table is partitioned by event_date and then by the
-    shard the rows came from, and only that shard's partitions are replaced:
-    a shard may hold late rows of earlier days, and loading it must not drop
-    what other shards wrote for those days. Input shards are one day each,
-    so each task writes into few partitions and no shuffle is needed to keep
-    files large.
+    With by_shard, df also carries table_suffix and the table is partitioned
+    by event_date and then by the shard the rows came from, so only the
+    written shards' partitions are replaced: a shard may hold late rows of
+    earlier days, and loading it must not drop what other shards wrote for
+    those days. Input shards are one day each, so each task writes into few
+    partitions and no shuffle is needed to keep files large.
     """
-    rows = df.select(*FLAT_COLUMNS)
     partitions = ["event_date"]
-    if shard is not None:
-        rows = rows.withColumn(SHARD_COLUMN, F.lit(shard))
+    columns = list(FLAT_COLUMNS)
+    if by_shard:
+        columns.append(SHARD_COLUMN)
         partitions.append(SHARD_COLUMN)
+    rows = df.select(*columns)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -84,26 +85,29 @@ def _done_suffixes(spark: SparkSession, path: str) -> set[str]:
     return {row.table_suffix for row in rows}
 
 
-def backfill_flat_events(spark: SparkSession, raw_paths, path: str, start: str, end: str) -> list[str]:
+def backfill_flat_events(
+    spark: SparkSession, raw_paths, path: str, start: str, end: str, shards_per_commit: int = 7
+) -> list[str]:
     """Flatten every daily shard with suffix in [start, end] into the table.
 
-    Each shard is written and committed on its own (into its own
-    event_date/table_suffix partitions, see write_flat_events), then recorded in a
-    progress folder inside the table (ignored by readers, as its name starts
-    with '_'). A rerun after a stop skips recorded shards and redoes the
-    rest; a day written but not yet recorded is simply replaced again.
-    Returns the suffixes written in this run.
+    Shards are written in groups of shards_per_commit, each group one job
+    and one atomic commit into its own event_date/table_suffix partitions
+    (see write_flat_events), then recorded in a progress folder inside the
+    table (ignored by readers, as its name starts with '_'). A rerun after a
+    stop skips recorded shards and redoes the rest; a group written but not
+    yet recorded is simply replaced again. Returns the suffixes written in
+    this run.
     """
     shards = read_event_shards(spark, raw_paths, start, end)
     suffixes = sorted(r.table_suffix for r in shards.select("table_suffix").distinct().collect())
     done = _done_suffixes(spark, path)
-    written = []
-    for suffix in suffixes:
-        if suffix in done:
-            continue
-        write_flat_events(normalize_events(read_event_shards(spark, raw_paths, suffix)), path, shard=suffix)
-        spark.createDataFrame([(suffix,)], "table_suffix string").write.mode("append").parquet(
+    pending = [s for s in suffixes if s not in done]
+    step = max(1, shards_per_commit)
+    for first in range(0, len(pending), step):
+        group = pending[first : first + step]
+        rows = read_event_shards(spark, raw_paths, group[0], group[-1]).where(F.col("table_suffix").isin(group))
+        write_flat_events(normalize_events(rows, keep=(SHARD_COLUMN,)), path, by_shard=True)
+        spark.createDataFrame([(s,) for s in group], "table_suffix string").write.mode("append").parquet(
             f"{path}/{PROGRESS_DIR}"
         )
-        written.append(suffix)
-    return written
+    return pending
