@@ -81,6 +81,8 @@ def test_refresh_is_idempotent(spark, scratch):
 
 
 def test_quarantine(spark, scratch):
+    # Made-up export rows for the test: an impossible date, a suffix of
+    # another day and a repeated parameter key.
     rows = [
         raw_event(event_date="20251332", table_suffix="20251332"),
         raw_event(event_date="20251210", table_suffix="intraday_20251211",

@@ -42,6 +42,7 @@ def test_event_time(spark):
 
 
 def test_invalid_export_date_fails(spark):
+    # 2025-13-01 is made up for the test: month 13 does not exist.
     with pytest.raises(PySparkException):
         normalize.derive_event_time(raw_frame(spark, [raw_event(event_date="20251301")])).collect()
 

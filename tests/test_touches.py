@@ -30,6 +30,8 @@ def test_sentinels_and_fill(spark, source, medium, field_channel, pair_channel):
     assert touches.null_sentinel_pair(flat).first().manual_traffic_source == pair_channel
 
 
+# Made-up page URLs for the test, some with deliberately malformed escapes
+# (%2 cut short, %C3%28 not valid UTF-8).
 @pytest.mark.parametrize(
     "url, decoded, raw",
     [
