@@ -78,6 +78,7 @@ class ReportConfig:
     repaired_metric_key: bool = False
     keep_hyphens: bool = False
     session_attribution_dim: bool = True
+    device_channel_dim: bool = False
 
     @property
     def history_start(self) -> dt.date:

@@ -111,13 +111,15 @@ def collapse_sessions(
     one_row_per_session: bool = False,
     with_user: bool = False,
     scope: tuple[str, ...] = (),
+    with_device_channel: bool = False,
 ) -> DataFrame:
     """One row per session key and distinct vendor channel (NULL is a value).
 
     by_platform splits further by platform; with_user adds the session's
-    first logged-in user. one_row_per_session keeps only the vendor channel
-    of the earliest event that has one. scope columns are extra grouping
-    keys carried to the output.
+    first logged-in user and with_device_channel the device channel
+    (canal_dispositivo) of its earliest event that has one.
+    one_row_per_session keeps only the vendor channel of the earliest event
+    that has one. scope columns are extra grouping keys carried to the output.
     """
     aggregates = session_summary_aggregates()
     vendor = F.col("ga_session_attr")
@@ -132,6 +134,8 @@ def collapse_sessions(
         aggregates.append(F.collect_set(F.struct(*fields)).alias("_variants"))
     if with_user:
         aggregates.append(_first_by_time(F.col("user_id")).alias("user_id"))
+    if with_device_channel:
+        aggregates.append(_first_by_time(F.col("canal_dispositivo")).alias("canal_dispositivo"))
     sessions = keyed.groupBy(*scope, *SESSION_KEY).agg(*aggregates)
     if not one_row_per_session:
         sessions = sessions.select("*", F.explode("_variants").alias("_variant")).select(
@@ -142,6 +146,8 @@ def collapse_sessions(
         columns.append("platform")
     if with_user:
         columns.append("user_id")
+    if with_device_channel:
+        columns.append("canal_dispositivo")
     return _with_session_id(sessions).select(*columns, NUMBER, *scope)
 
 

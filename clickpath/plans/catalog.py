@@ -434,6 +434,11 @@ def blended_report_web_history(spark: SparkSession, root: str, start=PERIOD[0],
     return _report(spark, root, cfg)
 
 
+def device_channel_report(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    """The range report split by the session's device channel."""
+    return _report(spark, root, range_preset(start, end).with_(device_channel_dim=True))
+
+
 def attribution_lag_profile(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
     return reports.attribution_lag_profile(flat_events(spark, root), range_preset(start, end))
 

@@ -56,7 +56,8 @@ BLENDED_SESSION_COLUMNS = (
 
 def history_events(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Rows the sessions are built from: the padded period, known devices."""
-    rows = scan_lookback(flat, cfg.start, cfg.end, cfg.pad_days, cfg.history_platform)
+    extra = ("canal_dispositivo",) if cfg.device_channel_dim else ()
+    rows = scan_lookback(flat, cfg.start, cfg.end, cfg.pad_days, cfg.history_platform, extra=extra)
     return rows.where(F.col("user_pseudo_id").isNotNull())
 
 
@@ -75,6 +76,7 @@ def session_rows(keyed: DataFrame, cfg: ReportConfig) -> DataFrame:
         by_platform=blended,
         one_row_per_session=cfg.one_row_per_session,
         with_user=blended,
+        with_device_channel=cfg.device_channel_dim,
     )
     return materialize(sessions)
 
@@ -138,6 +140,8 @@ def attribution_report(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
         extra.append("session_attribution")
     if cfg.split_by_platform:
         extra.append("platform")
+    if cfg.device_channel_dim:
+        extra.append("canal_dispositivo")
     return channel_report(joined_sessions(flat, cfg), extra=extra)
 
 

@@ -31,11 +31,14 @@ def _platform_filter(df: DataFrame, platform: str | None) -> DataFrame:
     return df if platform is None else df.where(F.col("platform") == platform)
 
 
-def scan_lookback(flat: DataFrame, start, end, pad_days: int = 30, platform: str | None = None) -> DataFrame:
-    """Attribution inputs for [start - pad_days, end], optionally one platform."""
+def scan_lookback(
+    flat: DataFrame, start, end, pad_days: int = 30, platform: str | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Attribution inputs for [start - pad_days, end], optionally one
+    platform; extra names further flat columns to carry."""
     first = as_date(start) - dt.timedelta(days=pad_days)
     rows = flat.where(F.col("event_date").between(F.lit(first), F.lit(as_date(end))))
-    return _platform_filter(rows, platform).select(*ATTRIBUTION_COLUMNS)
+    return _platform_filter(rows, platform).select(*ATTRIBUTION_COLUMNS, *extra)
 
 
 def filter_report_window(flat: DataFrame, start, end, platform: str | None = None) -> DataFrame:

@@ -105,3 +105,16 @@ def test_streamed_report_is_the_daily_report_over_history_and_intraday(spark, ro
         expected = one if expected is None else expected.unionByName(one)
     only_a, only_b = diff(spark_rows(streamed)[1], spark_rows(expected)[1])
     assert not only_a and not only_b
+
+
+def test_device_channel_split_adds_up_to_the_range_report(spark, root):
+    keys = ["event_date", "final_session_attribution", "session_attribution"]
+    split = catalog.device_channel_report(spark, root).groupBy(*keys).agg(
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("shipping").alias("shipping"),
+        F.sum("sessions").alias("sessions"),
+        F.sum("purchases").alias("purchases"),
+    )
+    whole = catalog.range_device_report(spark, root).select(*keys, "total_revenue", "shipping", "sessions", "purchases")
+    only_a, only_b = diff(spark_rows(split.select(*whole.columns))[1], spark_rows(whole)[1])
+    assert not only_a and not only_b
