@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,8 +82,8 @@ def _done_suffixes(spark: SparkSession, path: str) -> set[str]:
     marker = f"{path}/{PROGRESS_DIR}"
     try:
         rows = spark.read.parquet(marker).select("table_suffix").distinct().collect()
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
             return set()
         raise
     return {row.table_suffix for row in rows}
