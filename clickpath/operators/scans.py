@@ -13,8 +13,16 @@ width buckets), so the row-level window only ever sees one slice:
 4. the carried value is joined back on (key, slice) and combined; the
    summary side is small, so AQE broadcasts it when its measured size allows.
 
-The input is read twice (window and summary), so callers hand in either a
-cheap projection of a scan or a checkpointed table.
+A key much denser than the rest (a bot, or a third of all rows) would
+still fill its slices, so keys holding more than hot_rows rows get a
+narrower width of their own, span × hot_rows / rows, which gives slices of
+about hot_rows rows at a steady rate. Those keys come from one grouped count
+(combined map-side) and there are at most rows / hot_rows of them, a size
+bound that holds for any input, so the table of their widths is broadcast
+and joined map-side without moving the large side.
+
+The input is read three times (window, summary, key counts), so callers
+hand in either a cheap projection of a scan or a checkpointed table.
 
 The result equals the plain growing-frame window over the whole key. Both
 functions need non-NULL keys; callers route NULL-key rows around the scan.
@@ -30,10 +38,31 @@ _CANDIDATE = "_candidate"
 _LOCAL = "_local"
 _CARRY = "_carry"
 _SUMMARY = "_summary"
+_WIDTH = "_width"
+
+# Rows of one key in one slice above which the key gets narrower slices.
+HOT_ROWS = 2_000_000
+
+
+def hot_key_widths(df: DataFrame, keys, order: str, width: int, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Slice width of every key with more than hot_rows rows."""
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_low"), F.max(order).alias("_high")
+    )
+    span = F.col("_high") - F.col("_low") + 1
+    narrow = F.floor(span * F.lit(hot_rows) / F.col("_rows")).cast("long")
+    return stats.where(F.col("_rows") > hot_rows).select(
+        *keys, F.greatest(F.lit(1), F.least(F.lit(width), narrow)).alias(_WIDTH)
+    )
 
 
-def _sliced(df: DataFrame, keys, order: str, candidate: Column, width: int) -> DataFrame:
-    return df.withColumns({_SLICE: F.floor(F.col(order) / F.lit(width)).cast("long"), _CANDIDATE: candidate})
+def _sliced(df: DataFrame, keys, order: str, candidate: Column, width: int, hot_rows: int) -> DataFrame:
+    widths = F.broadcast(hot_key_widths(df, keys, order, width, hot_rows))
+    with_width = df.join(widths, list(keys), "left")
+    key_width = F.coalesce(F.col(_WIDTH), F.lit(width))
+    return with_width.withColumns(
+        {_SLICE: F.floor(F.col(order) / key_width).cast("long"), _CANDIDATE: candidate}
+    ).drop(_WIDTH)
 
 
 def _combine(sliced: DataFrame, df: DataFrame, keys, out: str, summary, carry_window, pick) -> DataFrame:
@@ -45,10 +74,12 @@ def _combine(sliced: DataFrame, df: DataFrame, keys, out: str, summary, carry_wi
     )
 
 
-def min_at_or_after(df: DataFrame, keys, order: str, candidate: Column, out: str, width: int) -> DataFrame:
+def min_at_or_after(
+    df: DataFrame, keys, order: str, candidate: Column, out: str, width: int, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """out = smallest non-NULL candidate among rows of the same keys whose
     order value is at or after this row's (ties included)."""
-    sliced = _sliced(df, keys, order, candidate, width)
+    sliced = _sliced(df, keys, order, candidate, width, hot_rows)
     local = Window.partitionBy(*keys, _SLICE).orderBy(F.col(order).desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -57,10 +88,12 @@ def min_at_or_after(df: DataFrame, keys, order: str, candidate: Column, out: str
     return _combine(sliced, scanned, keys, out, F.min, later, F.least)
 
 
-def max_before(df: DataFrame, keys, order: str, candidate: Column, out: str, width: int) -> DataFrame:
+def max_before(
+    df: DataFrame, keys, order: str, candidate: Column, out: str, width: int, hot_rows: int = HOT_ROWS
+) -> DataFrame:
     """out = largest non-NULL candidate among rows of the same keys whose
     integral order value is strictly smaller than this row's."""
-    sliced = _sliced(df, keys, order, candidate, width)
+    sliced = _sliced(df, keys, order, candidate, width, hot_rows)
     local = Window.partitionBy(*keys, _SLICE).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
     scanned = sliced.withColumn(_LOCAL, F.max(_CANDIDATE).over(local))
     earlier = Window.partitionBy(*keys).orderBy(F.col(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)

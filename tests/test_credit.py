@@ -131,3 +131,27 @@ def test_stamped_touches_split_on_every_hyphen(spark):
     got = credit.stamp_touches(_sessions(spark, rows)).first()
     assert (got.first_and_date, got.first_channel, got.first_second) == ("123-my-site / referral", "my", 123)
     assert got.last_and_date is None and got.last_channel is None
+
+
+def test_hot_keys_get_narrower_slices_with_the_same_result(spark):
+    from clickpath.operators import scans
+
+    rnd = random.Random(5)
+    rows = [(f"s{i}", "bot" if i % 4 else f"d{i}", None, None, rnd.randrange(0, 30 * 86_400),
+             None, f"c{rnd.randrange(4)} / m" if rnd.random() < 0.5 else None) for i in range(400)]
+    sessions = _sessions(spark, rows)
+    widths = {r.user_pseudo_id: r._width for r in scans.hot_key_widths(
+        sessions, ["user_pseudo_id"], "first_event_timestamp_seconds", 86_400, hot_rows=2).collect()}
+    assert set(widths) == {"bot"} and widths["bot"] < 86_400 // 4
+    candidate = F.when(F.col("last_attribution_event_traffic_source").isNotNull(),
+                       F.struct(F.col("first_event_timestamp_seconds").alias("s"),
+                                F.col("last_attribution_event_traffic_source").alias("c")))
+    got = {
+        r.session_id: r.best
+        for r in scans.max_before(sessions, ["user_pseudo_id"], "first_event_timestamp_seconds", candidate, "best",
+                                  86_400, hot_rows=2).collect()
+    }
+    for sid, device, _, _, start, _, _ in rows:
+        earlier = [(s, lt) for _, d, _, _, s, _, lt in rows if d == device and lt is not None and s < start]
+        expected = max(earlier) if earlier else None
+        assert (tuple(got[sid]) if got[sid] else None) == expected

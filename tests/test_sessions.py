@@ -123,3 +123,25 @@ def test_stitched_user_is_the_first_logged_in_user(spark):
     ]
     stitched = sessions.stitch_user_id(_keyed(spark, rows)).collect()
     assert [r.session_user_id for r in stitched] == ["u1", "u1", "u1"]
+
+
+def test_hot_device_next_id_with_narrow_slices(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from clickpath.operators import scans
+
+    rnd = random.Random(3)
+    rows = [flat_event(event_time=_at(rnd.randrange(0, 40_000)), user_pseudo_id="bot" if i % 5 else f"d{i}",
+                       ep_ga_session_id=T + i if rnd.random() < 0.2 else None) for i in range(300)]
+    events = flat_frame(spark, rows)
+    own = F.col("ep_ga_session_id")
+    candidate = F.when(own.isNotNull(), F.struct(F.col("event_timestamp").alias("ts"), own.alias("id")))
+    got = scans.min_at_or_after(events, ["user_pseudo_id", "event_date"], "event_timestamp", candidate, "nxt",
+                                600 * 1_000_000, hot_rows=3).collect()
+    for row in got:
+        later = [(o.event_timestamp, o.ep_ga_session_id) for o in got
+                 if o.user_pseudo_id == row.user_pseudo_id and o.ep_ga_session_id is not None
+                 and o.event_timestamp >= row.event_timestamp]
+        assert (tuple(row.nxt) if row.nxt else None) == (min(later) if later else None)
