@@ -44,6 +44,8 @@ WEB_PLATFORM = "WEB"
 # Width of the ordered slices used by the skew-safe window scans.
 EVENT_SCAN_BUCKET_MICROS = 600 * 1_000_000
 SESSION_SCAN_BUCKET_SECONDS = 3_600
+# Rows of one key above which the scans give that key narrower slices.
+HOT_KEY_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,7 @@ class ReportConfig:
     keep_hyphens: bool = False
     session_attribution_dim: bool = True
     device_channel_dim: bool = False
+    hot_key_rows: int = HOT_KEY_ROWS
 
     @property
     def history_start(self) -> dt.date:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickpath.config import (
     DIRECT,
+    HOT_KEY_ROWS,
     LOOKBACK_SECONDS,
     SAFEFRAME_MARKER,
     SAFEFRAME_RELABEL,
@@ -35,6 +36,7 @@ def lookback(
     out_second: str,
     lookback_seconds: int = LOOKBACK_SECONDS,
     bucket_seconds: int = SESSION_SCAN_BUCKET_SECONDS,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Own first touch, else the last touch of the identity's latest touched
     session that started 1 to lookback_seconds earlier, else NULL.
@@ -50,7 +52,9 @@ def lookback(
         F.concat(F.lit("d:"), F.col("user_pseudo_id"))
     )
     candidate = F.when(F.col(LAST).isNotNull(), F.struct(start.alias("s"), F.col(LAST).alias("c")))
-    scanned = max_before(sessions.withColumn("_identity", key), ["_identity"], START, candidate, "_donor", bucket_seconds)
+    scanned = max_before(
+        sessions.withColumn("_identity", key), ["_identity"], START, candidate, "_donor", bucket_seconds, hot_rows
+    )
     donor = F.when(who.isNotNull() & (F.col("_donor")["s"] >= start - lookback_seconds), F.col("_donor"))
     return scanned.withColumns(
         {
@@ -60,13 +64,20 @@ def lookback(
     ).drop("_donor", "_identity")
 
 
-def lookback_device(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
-    return lookback(sessions, "user_pseudo_id", "session_attribution", "attribution_second", lookback_seconds)
+def lookback_device(
+    sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    return lookback(
+        sessions, "user_pseudo_id", "session_attribution", "attribution_second", lookback_seconds, hot_rows=hot_rows
+    )
 
 
-def lookback_user(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+def lookback_user(
+    sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     return lookback(
-        sessions, "user_id", "session_attribution_user_id", "attribution_second_user", lookback_seconds
+        sessions, "user_id", "session_attribution_user_id", "attribution_second_user", lookback_seconds,
+        hot_rows=hot_rows,
     )
 
 
@@ -121,13 +132,18 @@ def stamp_touches(sessions: DataFrame) -> DataFrame:
     )
 
 
-def blend(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS, keep_hyphens: bool = False) -> DataFrame:
+def blend(
+    sessions: DataFrame,
+    lookback_seconds: int = LOOKBACK_SECONDS,
+    keep_hyphens: bool = False,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """Device and user lookbacks, unpacked, defaulted and blended.
 
     Adds session_attribution (device), session_attribution_user_id,
     attribution_second, attribution_second_user and attr_w_user_id.
     """
-    both = lookback_user(lookback_device(sessions, lookback_seconds), lookback_seconds)
+    both = lookback_user(lookback_device(sessions, lookback_seconds, hot_rows), lookback_seconds, hot_rows)
     device = unpack_channel(F.col("attribution_second"), F.col("session_attribution"), keep_hyphens)
     user = unpack_channel(F.col("attribution_second_user"), F.col("session_attribution_user_id"), keep_hyphens)
     unpacked = both.withColumns({"session_attribution": device, "session_attribution_user_id": user})

@@ -35,11 +35,7 @@ def component_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
             edges.join(devices, "device").groupBy("user").agg(F.min("label").alias("label"))
         )
         changed = (
-            updated.alias("n")
-            .join(users.alias("o"), "user")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            updated.alias("n").join(users.alias("o"), "user").where(F.col("n.label") != F.col("o.label")).count()
         )
         users = updated
         if changed == 0:

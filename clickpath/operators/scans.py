@@ -33,6 +33,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.config import HOT_KEY_ROWS
+
 _SLICE = "_slice"
 _CANDIDATE = "_candidate"
 _LOCAL = "_local"
@@ -40,8 +42,7 @@ _CARRY = "_carry"
 _SUMMARY = "_summary"
 _WIDTH = "_width"
 
-# Rows of one key in one slice above which the key gets narrower slices.
-HOT_ROWS = 2_000_000
+HOT_ROWS = HOT_KEY_ROWS
 
 
 def hot_key_widths(df: DataFrame, keys, order: str, width: int, hot_rows: int = HOT_ROWS) -> DataFrame:

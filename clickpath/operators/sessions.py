@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.config import EVENT_SCAN_BUCKET_MICROS, SESSION_ID_TOLERANCE_SECONDS
+from clickpath.config import EVENT_SCAN_BUCKET_MICROS, HOT_KEY_ROWS, SESSION_ID_TOLERANCE_SECONDS
 from clickpath.functions import epoch_seconds
 from clickpath.operators.scans import min_at_or_after
 
@@ -35,14 +35,16 @@ SESSION_COLUMNS = (
 )
 
 
-def with_next_session_id(events: DataFrame, bucket_micros: int = EVENT_SCAN_BUCKET_MICROS) -> DataFrame:
+def with_next_session_id(
+    events: DataFrame, bucket_micros: int = EVENT_SCAN_BUCKET_MICROS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """next_session_id: the own id, else the id of the event with the smallest
     (event_timestamp, id) among id-holding events of the same device and
     event_date at or after this one (ties included); NULL when none."""
     own = F.col("ep_ga_session_id")
     candidate = F.when(own.isNotNull(), F.struct(F.col("event_timestamp").alias("ts"), own.alias("id")))
     scanned = min_at_or_after(
-        events, [DEVICE, "event_date"], "event_timestamp", candidate, "_next", bucket_micros
+        events, [DEVICE, "event_date"], "event_timestamp", candidate, "_next", bucket_micros, hot_rows
     )
     return scanned.withColumn("next_session_id", F.coalesce(own, F.col("_next")["id"])).drop("_next")
 
@@ -65,11 +67,12 @@ def with_session_key(
     events: DataFrame,
     tolerance_seconds: int = SESSION_ID_TOLERANCE_SECONDS,
     bucket_micros: int = EVENT_SCAN_BUCKET_MICROS,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Adds next_session_id, session_number and session_id to device events."""
     if "event_timestamp_seconds" not in events.columns:
         events = events.withColumn("event_timestamp_seconds", epoch_seconds(F.col("event_timestamp")))
-    keyed = with_next_session_id(events, bucket_micros).withColumn(
+    keyed = with_next_session_id(events, bucket_micros, hot_rows).withColumn(
         NUMBER, session_number_column(tolerance_seconds)
     )
     return keyed.withColumn("session_id", session_id_column(F.col(DEVICE), F.col(NUMBER)))

@@ -64,7 +64,7 @@ def history_events(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
 def keyed_events(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
     """History events with their touch channel, vendor channel and session key."""
     events = with_event_channels(history_events(flat, cfg), cfg.channel_mode, cfg.decode_utm)
-    return with_session_key(events, cfg.tolerance_seconds)
+    return with_session_key(events, cfg.tolerance_seconds, hot_rows=cfg.hot_key_rows)
 
 
 def session_rows(keyed: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -84,10 +84,12 @@ def session_rows(keyed: DataFrame, cfg: ReportConfig) -> DataFrame:
 def attribute_sessions(sessions: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Credit every session row and reconcile with the vendor channel."""
     if cfg.identity == "blended":
-        credited = blend(sessions, cfg.lookback_seconds, cfg.keep_hyphens)
+        credited = blend(sessions, cfg.lookback_seconds, cfg.keep_hyphens, cfg.hot_key_rows)
         computed = F.col("attr_w_user_id")
     else:
-        credited = default_direct(lookback_device(sessions, cfg.lookback_seconds), "session_attribution")
+        credited = default_direct(
+            lookback_device(sessions, cfg.lookback_seconds, cfg.hot_key_rows), "session_attribution"
+        )
         computed = F.col("session_attribution")
     return credited.withColumn(
         "final_session_attribution", reconcile_column(F.col("ga_session_attr"), computed)
@@ -224,7 +226,7 @@ def attribution_lag_profile(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
     channels counts once.
     """
     sessions = session_rows(keyed_events(flat, cfg), cfg)
-    credited = in_period(lookback_device(sessions, cfg.lookback_seconds), cfg)
+    credited = in_period(lookback_device(sessions, cfg.lookback_seconds, cfg.hot_key_rows), cfg)
     own = F.col("first_value_traffic_source").isNotNull()
     credit = F.when(own, "own_touch").when(F.col("session_attribution").isNotNull(), "inherited").otherwise("direct")
     lag = F.col("first_event_timestamp_seconds") - F.col("attribution_second")

@@ -118,3 +118,12 @@ def test_device_channel_split_adds_up_to_the_range_report(spark, root):
     whole = catalog.range_device_report(spark, root).select(*keys, "total_revenue", "shipping", "sessions", "purchases")
     only_a, only_b = diff(spark_rows(split.select(*whole.columns))[1], spark_rows(whole)[1])
     assert not only_a and not only_b
+
+
+def test_reports_are_unchanged_when_every_busy_key_gets_narrow_slices(spark, root):
+    flat = catalog.flat_events(spark, root)
+    for preset in (range_preset, blended_preset):
+        cfg = preset("2025-12-01", "2025-12-31")
+        narrow = reports.attribution_report(flat, cfg.with_(hot_key_rows=5))
+        only_a, only_b = diff(spark_rows(narrow)[1], spark_rows(reports.attribution_report(flat, cfg))[1])
+        assert not only_a and not only_b
