@@ -23,6 +23,7 @@ from clickpath.config import (
 )
 from clickpath.functions import cut_at_hyphen
 from clickpath.operators.scans import max_before
+from clickpath.runtime import materialize
 
 START = "first_event_timestamp_seconds"
 FIRST = "first_value_traffic_source"
@@ -141,9 +142,12 @@ def blend(
     """Device and user lookbacks, unpacked, defaulted and blended.
 
     Adds session_attribution (device), session_attribution_user_id,
-    attribution_second, attribution_second_user and attr_w_user_id.
+    attribution_second, attribution_second_user and attr_w_user_id. The
+    device result is checkpointed, since the user lookback reads its input
+    three times.
     """
-    both = lookback_user(lookback_device(sessions, lookback_seconds, hot_rows), lookback_seconds, hot_rows)
+    device_credited = materialize(lookback_device(sessions, lookback_seconds, hot_rows))
+    both = lookback_user(device_credited, lookback_seconds, hot_rows)
     device = unpack_channel(F.col("attribution_second"), F.col("session_attribution"), keep_hyphens)
     user = unpack_channel(F.col("attribution_second_user"), F.col("session_attribution_user_id"), keep_hyphens)
     unpacked = both.withColumns({"session_attribution": device, "session_attribution_user_id": user})
