@@ -119,10 +119,11 @@ def intraday_totals_table(spark: SparkSession, out: str) -> DataFrame:
     devices = spark.read.parquet(f"{out}/devices").groupBy("event_date", "platform").agg(
         F.count_distinct("user_pseudo_id").alias("devices")
     )
-    joined = sums.join(devices, ["event_date", "platform"], "left")
+    same_group = (sums["event_date"] == devices["event_date"]) & sums["platform"].eqNullSafe(devices["platform"])
+    joined = sums.join(devices, same_group, "left")
     return joined.select(
-        "event_date",
-        "platform",
+        sums["event_date"],
+        sums["platform"],
         F.col("events").cast("long").alias("events"),
         F.col("purchases").cast("long").alias("purchases"),
         "revenue",

@@ -128,3 +128,15 @@ def test_streaming_dedupe_and_totals_across_batches(spark, scratch):
     assert distinct.count() == 3
     totals = intraday.intraday_totals_table(spark, str(scratch / "totals")).first()
     assert (totals.events, totals.purchases, totals.revenue, totals.devices) == (5, 4, 40.0, 1)
+
+
+def test_streaming_totals_keep_a_null_platform_group(spark, scratch):
+    source = scratch / "in"
+    source.mkdir()
+    rows = [raw_event(user_pseudo_id="a", platform=None), raw_event(user_pseudo_id="b", platform=None),
+            raw_event(user_pseudo_id="a")]
+    raw_frame(spark, rows).coalesce(1).write.parquet(str(source / "p0"))
+    intraday.intraday_totals(intraday.read_intraday_stream(spark, str(source / "*")), str(scratch / "t"),
+                             str(scratch / "ck"))
+    got = {r.platform: (r.events, r.devices) for r in intraday.intraday_totals_table(spark, str(scratch / "t")).collect()}
+    assert got == {None: (2, 2), "WEB": (1, 1)}
