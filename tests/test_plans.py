@@ -24,9 +24,10 @@ def root(data_root):
 
 @pytest.mark.parametrize("name", ["range_device_report", "blended_report", "daily_device_report", "normalize_events",
                                   "event_param_key_inventory", "transaction_duplicates"])
-def test_no_python_evaluation(spark, root, name):
+def test_no_python_evaluation_or_pair_joins(spark, root, name):
     plan = _plan(getattr(catalog, name)(spark, root))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                 "CartesianProduct", "NestedLoopJoin"):
         assert node not in plan
 
 
