@@ -1,12 +1,7 @@
 """Cross-device identities: devices joined through shared logged-in users.
 
-Connected components of the bipartite device–user graph by minimum-label
-propagation: every user starts with its own id as label, devices take the
-smallest label of their users, users the smallest label of their devices,
-until no label changes. The loop runs as many rounds as the graph's
-diameter needs, each a pair of joins and grouped minimums (combined
-map-side); each round's labels are checkpointed to the shared folder so
-lineage stays short and a lost executor only replays one round.
+Connected components of the bipartite device-user graph. Users sort before
+devices, so a component is named by its smallest user id.
 """
 
 from __future__ import annotations
@@ -14,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.operators.components import connected_components
 from clickpath.runtime import materialize
 
+USER, DEVICE = 0, 1
+
 
 def device_user_edges(flat: DataFrame) -> DataFrame:
     """Distinct (device, user) pairs seen on one event."""
@@ -25,21 +23,16 @@ def device_user_edges(flat: DataFrame) -> DataFrame:
 
 def component_labels(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(device → label, user → label), label = smallest user id of the component."""
-    edges = materialize(edges)
-    users = materialize(edges.select("user").distinct().withColumn("label", F.col("user")))
-    while True:
-        devices = (
-            edges.join(users, "user").groupBy("device").agg(F.min("label").alias("label"))
-        )
-        updated = materialize(
-            edges.join(devices, "device").groupBy("user").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            updated.alias("n").join(users.alias("o"), "user").where(F.col("n.label") != F.col("o.label")).count()
-        )
-        users = updated
-        if changed == 0:
-            return materialize(devices), users
+
+    def node(kind: int, column: str):
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
+
+    links = edges.select(node(USER, "user").alias("a"), node(DEVICE, "device").alias("b"))
+    labels = materialize(
+        connected_components(links, "a", "b").select("node.kind", "node.id", F.col("component.id").alias("label"))
+    )
+    devices, users = (labels.where(F.col("kind") == kind) for kind in (DEVICE, USER))
+    return devices.select(F.col("id").alias("device"), "label"), users.select(F.col("id").alias("user"), "label")
 
 
 def device_user_components(flat: DataFrame) -> DataFrame:

@@ -56,8 +56,12 @@ def materialize(df):
 # bytes of bytecode, and the flattening projection (32 parameter lookups,
 # the source rules) produces larger whole-stage methods that then run
 # interpreted, about ten times slower; at this limit Spark compiles that
-# stage per operator instead.
-TUNED_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": ("65535", "8000")}
+# stage per operator instead. Documents can be long, so Python workers get
+# batches of fewer rows.
+TUNED_DEFAULTS = {
+    "spark.sql.codegen.hugeMethodLimit": ("65535", "8000"),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "1000"),
+}
 
 
 def tune_session(spark: SparkSession) -> None:
