@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 #: Labelled texts of each label that the machine learns from, at most.
 SAMPLE_PER_LABEL = 6000
 TERM_BITS = 24
-PREFIX = 4
+#: Word beginnings of these lengths are terms, so inflected and compound forms count together.
+BEGINNINGS = (4, 5, 6, 7, 8)
 #: Terms with a weight, and the least number of sampled texts that have them.
-TERMS = 4096
+TERMS = 1024
 LEAST_TEXTS = 5
 FACTORS = 8
 EPOCHS = 12
@@ -40,7 +41,7 @@ WORDS = re.compile(r"[^\W_]+")
 def hashed_terms(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of a text's words and word beginnings, A-Z and all other letters in lower case."""
     words = set(WORDS.findall((text or "").lower()))
-    terms = words | {"^" + word[:PREFIX] for word in words}
+    terms = words | {word[:n] + "^" for word in words for n in BEGINNINGS}
     hashes = np.fromiter((xxhash.xxh32_intdigest(t) for t in terms), np.uint32, len(terms))
     return np.unique(hashes >> np.uint32(32 - TERM_BITS)).astype(np.int32)
 
@@ -85,12 +86,18 @@ def choose_terms(texts: list[np.ndarray], labels: np.ndarray, terms: int = TERMS
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
-    """Fit the machine by AdaGrad on the logistic loss. With one label only, every text scores its share (0 or 1)."""
+    """Fit the machine by AdaGrad on the logistic loss.
+
+    A text of the rarer label counts for as much as the square root of the
+    labels' ratio. With one label only, every text scores its share (0 or 1).
+    """
     if len(set(labels.tolist())) < 2:
         bias = 30.0 if len(labels) and labels[0] else -30.0
         return FactorizationMachine(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, FACTORS)))
     terms = choose_terms(texts, labels)
     positions = [np.flatnonzero(np.isin(terms, t, assume_unique=True)) for t in texts]
+    ratio = np.sqrt((1 - labels.mean()) / labels.mean())
+    importance = np.where(labels == 1, max(ratio, 1), max(1 / ratio, 1))
     rng = np.random.default_rng(seed)
     machine = FactorizationMachine(terms, 0.0, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)))
     seen = [1e-8, np.full(len(terms), 1e-8), np.full((len(terms), FACTORS), 1e-8)]
@@ -101,7 +108,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Factoriza
             sizes = np.array([len(positions[r]) for r in rows])
             features = np.concatenate([positions[r] for r in rows])
             logits, sums = machine.logits(features, np.cumsum(sizes) - sizes, sizes)
-            error = 1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[rows]
+            error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[rows]) * importance[rows]
             each = np.repeat(error, sizes)
             slopes = [error.sum(), DECAY * len(rows) * machine.weights, DECAY * len(rows) * machine.factors]
             slopes[1] = slopes[1] + np.bincount(features, each, len(terms))
