@@ -130,19 +130,26 @@ def shared_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def earlier_windows(docs: DataFrame, anchors: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, windows): the hashes of each document's windows that start in one with a smaller doc_id."""
+    """(doc_id, windows): the hashes of each document's windows that start in one with a smaller doc_id.
+
+    Documents without shared anchors are left out in Python, not by the join:
+    as a left join it can share its shuffle of the texts with dedup_substrings.
+    """
 
     def rows(batch: pa.RecordBatch) -> Iterator[dict]:
-        hashes = []
-        for text, shared in zip(batch["text"], batch["anchors"]):
+        hashes, ids = [], []
+        for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
+            if not shared.is_valid or not text.is_valid:
+                continue
+            ids.append(doc_id.as_py())
             words = split_words(text.as_py())
             at = anchor_positions(len(words), window)
             own = run_hashes(words, window - PERIOD + 1)[at].view(np.int64)
             windows = run_hashes(words, window)
             hashes.append(windows[near_anchor(len(windows), at[np.isin(own, shared.values.to_numpy())])])
-        yield _settle(hashes, batch["doc_id"].to_pylist(), first_stays=True)
+        yield _settle(hashes, ids, first_stays=True)
 
-    joined = docs.join(anchors, "doc_id").select("doc_id", "text", "anchors")
+    joined = docs.join(anchors, "doc_id", "left").select("doc_id", "text", "anchors")
     found = map_batches(joined, rows, ROWS).select(
         "hash", "doc_id", (F.col("slot") != F.col("hash")).alias("settled"),
         F.min("doc_id").over(Window.partitionBy("slot")).alias("first_id"),
@@ -189,7 +196,7 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError(f"window must be {PERIOD} or more")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = rows.where("doc_id is not null and text is not null")
-    gone = earlier_windows(known, shared_anchors(known, window), window)
+    gone = earlier_windows(rows, shared_anchors(known, window), window)
     return (
         rows.join(gone, "doc_id", "left")
         .select("doc_id", _keep_words(window)("text", "windows").alias("k"))
