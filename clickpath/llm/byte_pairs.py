@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import codecs
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No piece crosses the border of a word with its space, so words are looked up before they are cut up.
 WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Remembered words, moves and looks ahead; the memory starts afresh beyond them.
-REMEMBERED = 800_000
+#: Remembered words, and remembered moves and looks ahead; either memory starts afresh beyond it.
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 GLANCE = 6
 DECODED_AT_ONCE = 4096
@@ -47,9 +47,6 @@ class Transducer:
         self.begun = {token[:n] for token in self.ranks for n in range(1, len(token) + 1)}
         self.split = regex.compile(PATTERN).findall
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, float, float]]] = {}
-        self._forget()
-
-    def _forget(self) -> None:
         self.words: dict[str, tuple[int, ...]] = {}
         self.glances: dict[bytes, bytes] = {}
         self.moves: dict[tuple[bytes, bytes], bytes | None] = {}
@@ -129,9 +126,15 @@ class Transducer:
         return tuple([self.ranks[token] for token in path])
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        if len(self.words) + len(self.moves) + len(self.glances) > REMEMBERED:
-            self._forget()
-        ids = tuple([token for piece in self.split(word) for token in self.encode_piece(piece)])
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        if len(self.moves) + len(self.glances) > 2 * REMEMBERED:
+            self.moves.clear()
+            self.glances.clear()
+        if word.isalpha() or word[1:].isalpha() and word[0] == " ":  # one piece, without asking the pattern
+            ids = self.encode_piece(word)
+        else:
+            ids = tuple([token for piece in self.split(word) for token in self.encode_piece(piece)])
         if len(word) <= LONGEST_REMEMBERED:
             self.words[word] = ids
         return ids
@@ -143,20 +146,15 @@ class Transducer:
             found = known.get(word)
             if found is None:
                 found = self.encode_word(word)
-                known = self.words
             ids += found
         return ids
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
+    def decode(self, ids: Sequence[int]) -> Iterator[str]:
         """Text as it becomes certain: a character whose bytes aren't all there waits for the next tokens."""
         machine = codecs.getincrementaldecoder("utf-8")("surrogatepass")
-        held: list[bytes] = []
-        for token in ids:
-            held.append(self.tokens[token])
-            if len(held) == DECODED_AT_ONCE:
-                yield machine.decode(b"".join(held))
-                held = []
-        yield machine.decode(b"".join(held), final=True)
+        for at in range(0, len(ids), DECODED_AT_ONCE):
+            yield machine.decode(b"".join(map(self.tokens.__getitem__, ids[at : at + DECODED_AT_ONCE])))
+        yield machine.decode(b"", final=True)
 
 
 @lru_cache(maxsize=4)
