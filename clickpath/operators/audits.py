@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickpath.config import PURCHASE_EVENT, SESSION_ID_TOLERANCE_SECONDS
 from clickpath.functions import is_junk_transaction, param_keys
 
-APPROX_RSD = 0.01
+APPROX_RSD = 0.005
 
 
 def session_id_repair_profile(keyed: DataFrame, tolerance_seconds: int = SESSION_ID_TOLERANCE_SECONDS) -> DataFrame:

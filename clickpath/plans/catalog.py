@@ -26,7 +26,7 @@ from clickpath.operators import audits, credit, metrics, normalize, sessions, to
 from clickpath.streaming import intraday
 from clickpath.plans import daily, reports
 from clickpath.runtime import materialize, new_run_dir, tune_session
-from clickpath.schemas import FLAT_SUMMARY_COLUMNS, REPORT_COLUMNS
+from clickpath.schemas import FLAT_SUMMARY_COLUMNS
 from clickpath.sources import export, flat_table
 
 PERIOD = ("2025-12-01", "2025-12-31")
@@ -512,6 +512,6 @@ def stream_intraday_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_session_attribution(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_session_attribution")
     intraday.session_attribution_stream(
-        _intraday_stream(spark, root), flat_events(spark, root), f"{run}/flat", f"{run}/report", f"{run}/checkpoint"
+        _intraday_stream(spark, root), lambda: flat_events(spark, root), f"{run}/flat", f"{run}/report", f"{run}/checkpoint"
     )
-    return spark.read.parquet(f"{run}/report").select(*REPORT_COLUMNS)
+    return daily.read_report(spark, f"{run}/report")

@@ -30,10 +30,17 @@ def normalize_day(spark: SparkSession, raw_paths, flat_path: str, run_date) -> N
     write_flat_events(normalize_events(shard), flat_path)
 
 
-def write_report_days(report: DataFrame, path: str) -> None:
-    """Store report rows, replacing the event_date partitions they cover."""
+def write_report_days(report: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Store report rows of `days`, replacing all that is stored for these days.
+
+    Dynamic overwrite only replaces days that have rows, so each day also gets
+    one row of NULLs, which read_report leaves out. A day recomputed to nothing
+    thereby loses its old rows.
+    """
+    marks = report.sparkSession.createDataFrame([(day,) for day in days], "event_date date")
     (
-        report.write.mode("overwrite")
+        report.unionByName(marks, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(path)
@@ -41,7 +48,7 @@ def write_report_days(report: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str, columns=REPORT_COLUMNS) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.parquet(path).where(F.col("sessions").isNotNull()).select(*columns)
 
 
 def daily_refresh_report(spark: SparkSession, raw_paths, flat_path: str, report_path: str, run_date) -> DataFrame:
@@ -50,16 +57,15 @@ def daily_refresh_report(spark: SparkSession, raw_paths, flat_path: str, report_
     normalize_day(spark, raw_paths, flat_path, run_date)
     day = as_date(run_date) - dt.timedelta(days=1)
     report = daily_device_report(read_flat_events(spark, flat_path), run_date)
-    write_report_days(report, report_path)
+    write_report_days(report, report_path, [day])
     return read_report(spark, report_path).where(F.col("event_date") == F.lit(day))
 
 
 def backfill_daily_reports(spark: SparkSession, flat: DataFrame, report_path: str, start, end) -> DataFrame:
     """The daily report of every day in [start, end], each from its own
-    31-day history, computed in one job; the write replaces exactly the
-    report days it holds."""
-    write_report_days(daily_device_reports(flat, start, end), report_path)
+    31-day history, computed in one job; the write replaces exactly these days."""
     days = report_days(start, end)
+    write_report_days(daily_device_reports(flat, start, end), report_path, days)
     rows = read_report(spark, report_path)
     return rows.where(F.col("event_date").between(F.lit(days[0]), F.lit(days[-1])))
 

@@ -2,8 +2,9 @@
 
 The table is Parquet partitioned by event_date. Writes use dynamic partition
 overwrite, so writing a set of days replaces exactly those days and a rerun
-never appends twice; a failed write leaves the table as it was, because
-Spark commits the job's partitions only after every task succeeded.
+never appends twice. Nothing is replaced before every task has succeeded; a
+crash during the commit itself can leave some of the days old or absent, and
+running the same write again completes it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from clickpath.schemas import ATTRIBUTION_COLUMNS, FLAT_COLUMNS, FLAT_SCHEMA
 from clickpath.sources.export import read_event_shards
 
 PROGRESS_DIR = "_backfill_progress"
-SHARD_COLUMN = "table_suffix"
+PROGRESS_SCHEMA = "event_date string, first_suffix string, last_suffix string"
 
 
 def read_flat_events(spark: SparkSession, path: str) -> DataFrame:
@@ -48,26 +49,18 @@ def filter_report_window(flat: DataFrame, start, end, platform: str | None = Non
     return _platform_filter(rows, platform).select(*ATTRIBUTION_COLUMNS)
 
 
-def write_flat_events(df: DataFrame, path: str, by_shard: bool = False) -> None:
+def write_flat_events(df: DataFrame, path: str) -> None:
     """Replace the event_date partitions present in df; keep all others.
 
-    With by_shard, df also carries table_suffix and the table is partitioned
-    by event_date and then by the shard the rows came from, so only the
-    written shards' partitions are replaced: a shard may hold late rows of
-    earlier days, and loading it must not drop what other shards wrote for
-    those days. Input shards are one day each, so each task writes into few
-    partitions and no shuffle is needed to keep files large.
+    Rows are gathered by day first, so a day gets few files however many
+    tasks read it; adaptive execution splits large days.
     """
-    partitions = ["event_date"]
-    columns = list(FLAT_COLUMNS)
-    if by_shard:
-        columns.append(SHARD_COLUMN)
-        partitions.append(SHARD_COLUMN)
-    rows = df.select(*columns)
     (
-        rows.write.mode("overwrite")
+        df.select(*FLAT_COLUMNS)
+        .hint("rebalance", F.col("event_date"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
+        .partitionBy("event_date")
         .parquet(path)
     )
 
@@ -78,40 +71,37 @@ def refresh_flat_events(new_flat: DataFrame, path: str) -> None:
     write_flat_events(new_flat, path)
 
 
-def _done_suffixes(spark: SparkSession, path: str) -> set[str]:
-    marker = f"{path}/{PROGRESS_DIR}"
+def _done_days(spark: SparkSession, path: str, start: str, end: str) -> set[str]:
+    """Days already filled from all shards of [start, end]."""
     try:
-        rows = spark.read.parquet(marker).select("table_suffix").distinct().collect()
+        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{path}/{PROGRESS_DIR}")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return set()
         raise
-    return {row.table_suffix for row in rows}
+    covering = rows.where((F.col("first_suffix") <= start) & (F.col("last_suffix") >= end))
+    return {row.event_date for row in covering.select("event_date").distinct().collect()}
 
 
 def backfill_flat_events(
-    spark: SparkSession, raw_paths, path: str, start: str, end: str, shards_per_commit: int = 7
+    spark: SparkSession, raw_paths, path: str, start: str, end: str, days_per_commit: int = 7
 ) -> list[str]:
     """Flatten every daily shard with suffix in [start, end] into the table.
 
-    Shards are written in groups of shards_per_commit, each group one job
-    and one atomic commit into its own event_date/table_suffix partitions
-    (see write_flat_events), then recorded in a progress folder inside the
-    table (ignored by readers, as its name starts with '_'). A rerun after a
-    stop skips recorded shards and redoes the rest; a group written but not
-    yet recorded is simply replaced again. Returns the suffixes written in
-    this run.
+    The unit of work is the event date: a shard may hold late rows of other
+    days, so each day is filled from all shards of the range at once and
+    written whole. Groups of days_per_commit days are written and then recorded
+    in a progress folder inside the table (ignored by readers, as its name
+    starts with '_'). A rerun after a stop skips days recorded for this range or
+    a wider one and redoes the rest. Returns the days written in this run.
     """
     shards = read_event_shards(spark, raw_paths, start, end)
-    suffixes = sorted(r.table_suffix for r in shards.select("table_suffix").distinct().collect())
-    done = _done_suffixes(spark, path)
-    pending = [s for s in suffixes if s not in done]
-    step = max(1, shards_per_commit)
-    for first in range(0, len(pending), step):
-        group = pending[first : first + step]
-        rows = read_event_shards(spark, raw_paths, group[0], group[-1]).where(F.col("table_suffix").isin(group))
-        write_flat_events(normalize_events(rows, keep=(SHARD_COLUMN,)), path, by_shard=True)
-        spark.createDataFrame([(s,) for s in group], "table_suffix string").write.mode("append").parquet(
+    done = _done_days(spark, path, start, end)
+    pending = sorted({r.event_date for r in shards.select("event_date").distinct().collect()} - done)
+    for first in range(0, len(pending), days_per_commit):
+        days = pending[first : first + days_per_commit]
+        write_flat_events(normalize_events(shards.where(F.col("event_date").isin(days))), path)
+        spark.createDataFrame([(day, start, end) for day in days], PROGRESS_SCHEMA).write.mode("append").parquet(
             f"{path}/{PROGRESS_DIR}"
         )
     return pending

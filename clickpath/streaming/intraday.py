@@ -6,24 +6,31 @@ exactly-once: the file sink commits through its metadata log, and the
 foreachBatch sinks overwrite the output of a batch id, so a replayed batch
 replaces what a failed attempt left behind.
 
-Rows arrive in order of event time plus upload offset. Jobs that keep state
-use that arrival time as the event-time column, so the watermark only
-follows arrival and no row is dropped for being late by its own clock.
+No job drops a row for being late: what a batch needs to know of earlier ones
+it reads from the stored output, not from state under a watermark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clickpath.config import PURCHASE_EVENT
 from clickpath.functions import parse_export_date
 from clickpath.operators.normalize import normalize_events
-from clickpath.plans.reports import daily_device_reports
+from clickpath.plans.daily import write_report_days
+from clickpath.plans.reports import daily_device_reports, report_days
 from clickpath.schemas import FLAT_COLUMNS, RAW_EVENT_SCHEMA
 from clickpath.sources.flat_table import read_flat_events
 
-ARRIVAL = "_arrival"
+SUMS_SCHEMA = "event_date date, platform string, events long, purchases long, revenue double, batch_id long"
+DEVICES_SCHEMA = "event_date date, platform string, user_pseudo_id string, batch_id long"
 
 
 def read_intraday_stream(
@@ -39,12 +46,6 @@ def read_intraday_stream(
     return reader.parquet(folder)
 
 
-def arrival_time(raw: DataFrame) -> DataFrame:
-    """Adds the moment a row reached the export: event time plus upload offset."""
-    micros = F.col("event_timestamp") + F.coalesce(F.col("event_server_timestamp_offset"), F.lit(0))
-    return raw.withColumn(ARRIVAL, F.timestamp_micros(micros))
-
-
 def _run(writer, available_now: bool = True):
     """Start a query; with available_now, process everything there and stop."""
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -68,31 +69,40 @@ def normalize_intraday(stream: DataFrame, sink: str, checkpoint: str, available_
     return _run(writer, available_now)
 
 
-def dedupe_intraday(
-    stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 hour", available_now: bool = True
-):
-    """Emit each distinct raw row once.
+def dedupe_intraday(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Store each distinct raw row once, however late a repeat arrives.
 
-    Exact repeats share their arrival time, so deduplicating on all columns
-    plus arrival time under a watermark on arrival keeps state bounded by
-    the delay instead of by the whole history.
+    A batch's distinct rows are compared, NULLs as equal, with what other
+    batches stored for the same days. Its own output is left out, so a replayed
+    batch replaces itself.
     """
     columns = stream.columns
-    deduped = (
-        arrival_time(stream)
-        .withWatermark(ARRIVAL, delay)
-        .dropDuplicates([*columns, ARRIVAL])
-        .select(*columns)
-    )
-    writer = (
-        deduped.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", sink)
-    )
+    stored_schema = StructType([*stream.schema.fields, StructField("batch_id", LongType())])
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
+        stored = _read_stored(spark, sink, stored_schema).where(
+            (F.col("batch_id") != batch_id) & F.col("event_date").between(first, last)
+        )
+        earlier = stored.select(*columns).toDF(*[f"stored_{name}" for name in columns])
+        same = reduce(and_, [batch[name].eqNullSafe(earlier[f"stored_{name}"]) for name in columns])
+        _write_batch(batch.join(earlier, same, "left_anti").distinct(), sink, batch_id)
+
+    writer = stream.writeStream.foreachBatch(absorb).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def _read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that earlier batches stored; empty before the first."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _batch_partials(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = batch.withColumn("event_date", parse_export_date(F.col("event_date")))
     purchase = F.col("event_name") == PURCHASE_EVENT
@@ -113,10 +123,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def intraday_totals_table(spark: SparkSession, out: str) -> DataFrame:
     """Running totals from the per-batch partials stored so far."""
-    sums = spark.read.parquet(f"{out}/sums").groupBy("event_date", "platform").agg(
+    sums = _read_stored(spark, f"{out}/sums", SUMS_SCHEMA).groupBy("event_date", "platform").agg(
         F.sum("events").alias("events"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     )
-    devices = spark.read.parquet(f"{out}/devices").groupBy("event_date", "platform").agg(
+    devices = _read_stored(spark, f"{out}/devices", DEVICES_SCHEMA).groupBy("event_date", "platform").agg(
         F.count_distinct("user_pseudo_id").alias("devices")
     )
     same_group = (sums["event_date"] == devices["event_date"]) & sums["platform"].eqNullSafe(devices["platform"])
@@ -148,7 +158,7 @@ def intraday_totals(stream: DataFrame, out: str, checkpoint: str, available_now:
 
 def session_attribution_stream(
     stream: DataFrame,
-    history: DataFrame,
+    open_history: Callable[[], DataFrame],
     flat_sink: str,
     report_out: str,
     checkpoint: str,
@@ -160,7 +170,10 @@ def session_attribution_stream(
     day from the earliest day the batch touched to the latest intraday day
     is recomputed from the stored history plus all intraday rows so far (a
     day's report reads 31 days back, so an event can change later days),
-    and those days' report partitions are replaced.
+    and those days' report partitions are replaced. open_history returns the
+    flat table and is called for every batch, so days that a daily run adds or
+    replaces meanwhile are seen. Days in it are final: their intraday rows no
+    longer count.
     """
     spark = stream.sparkSession
 
@@ -171,10 +184,11 @@ def session_attribution_stream(
         if touched is None:
             return
         last = stored.agg(F.max("event_date")).first()[0]
-        flat = history.select(*FLAT_COLUMNS).unionByName(stored.select(*FLAT_COLUMNS))
-        daily_device_reports(flat, touched, last).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("event_date").parquet(report_out)
+        history = open_history().select(*FLAT_COLUMNS)
+        final_days = history.select("event_date").distinct()
+        open_days = stored.select(*FLAT_COLUMNS).join(final_days, "event_date", "left_anti")
+        report = daily_device_reports(history.unionByName(open_days), touched, last)
+        write_report_days(report, report_out, report_days(touched, last))
 
     writer = stream.writeStream.foreachBatch(absorb).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

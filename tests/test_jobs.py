@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 from rows import micros, param, raw_event, raw_frame
 
@@ -53,8 +56,9 @@ def test_backfill_resumes_and_keeps_late_rows(spark, scratch):
     path = str(scratch / "flat")
     written = flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251211")
     assert written == ["20251210", "20251211"]
+    # a wider range may hold late rows of days that are done, so they are filled again
     written = flat_table.backfill_flat_events(spark, [export], path, "20251201", "20251231")
-    assert written == ["20251212"]
+    assert written == ["20251210", "20251211", "20251212"]
     assert flat_table.backfill_flat_events(spark, [export], path, "20251201", "20251231") == []
     stored = flat_table.read_flat_events(spark, path)
     expected = normalize_events(
@@ -64,6 +68,55 @@ def test_backfill_resumes_and_keeps_late_rows(spark, scratch):
     assert stored.where("user_pseudo_id = 'late'").count() == 1
 
 
+def test_backfill_stops_and_goes_on(spark, scratch, monkeypatch):
+    export, path = _shards(spark, scratch), str(scratch / "flat")
+    write, written = flat_table.write_flat_events, []
+
+    def stops(df, to):
+        if written:
+            raise KeyboardInterrupt
+        written.append(to)
+        write(df, to)
+
+    monkeypatch.setattr(flat_table, "write_flat_events", stops)
+    with pytest.raises(KeyboardInterrupt):
+        flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251212", days_per_commit=1)
+    monkeypatch.setattr(flat_table, "write_flat_events", write)
+    left = flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251212")
+    assert left == ["20251211", "20251212"]
+    assert flat_table.read_flat_events(spark, path).count() == 10
+
+
+def test_backfill_daily_run_and_refresh_share_one_table(spark, scratch):
+    export, path = _shards(spark, scratch), str(scratch / "flat")
+    flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251212")
+    daily.normalize_day(spark, [export], path, "2025-12-13")
+    new = normalize_events(raw_frame(spark, [raw_event(event_date="20251211", table_suffix="20251211",
+                                                       user_pseudo_id="new")]))
+    flat_table.refresh_flat_events(new, path)
+    stored = flat_table.read_flat_events(spark, path)
+    days = {str(r.event_date): r.n for r in stored.groupBy("event_date").agg(F.count("*").alias("n")).collect()}
+    assert days == {"2025-12-10": 4, "2025-12-11": 1, "2025-12-12": 3}
+
+
+def test_mixed_splits_write_few_files(spark, scratch):
+    rows = [raw_event(event_date=f"202512{d}", table_suffix="20251212", user_pseudo_id=str(i))
+            for d in (10, 11, 12) for i in range(20)]
+    flat_table.write_flat_events(normalize_events(raw_frame(spark, rows).repartition(16)), str(scratch / "flat"))
+    assert len(list((scratch / "flat").rglob("*.parquet"))) <= 6
+
+
+def test_report_day_recomputed_to_nothing_loses_its_rows(spark, scratch):
+    path = str(scratch / "report")
+    day = dt.date(2025, 12, 10)
+    schema = "event_date date, final_channel string, revenue double, sessions long"
+    report = spark.createDataFrame([(day, "a / b", 10.0, 1)], schema)
+    daily.write_report_days(report, path, [day])
+    assert daily.read_report(spark, path, report.columns).count() == 1
+    daily.write_report_days(report.limit(0), path, [day])
+    assert daily.read_report(spark, path, report.columns).count() == 0
+
+
 def test_refresh_is_idempotent(spark, scratch):
     export = _shards(spark, scratch)
     path = str(scratch / "flat")
@@ -126,6 +179,15 @@ def test_streaming_dedupe_and_totals_across_batches(spark, scratch):
         intraday.intraday_totals(stream, str(scratch / "totals"), str(scratch / "ck2"))
     distinct = spark.read.parquet(str(scratch / "distinct"))
     assert distinct.count() == 3
+    # far behind the newest row, without an upload offset, and repeated in a later file
+    late = raw_event(user_pseudo_id="late", event_timestamp=purchase["event_timestamp"] - 9 * 3600 * 1_000_000,
+                     event_server_timestamp_offset=None)
+    for i in (2, 3):
+        raw_frame(spark, [late, purchase]).coalesce(1).write.parquet(str(source / f"p{i}"))
+        stream = intraday.read_intraday_stream(spark, str(source / "*"))
+        intraday.dedupe_intraday(stream, str(scratch / "distinct"), str(scratch / "ck1"))
+    stored = spark.read.parquet(str(scratch / "distinct"))
+    assert (stored.count(), stored.where("user_pseudo_id = 'late'").count()) == (4, 1)
     totals = intraday.intraday_totals_table(spark, str(scratch / "totals")).first()
     assert (totals.events, totals.purchases, totals.revenue, totals.devices) == (5, 4, 40.0, 1)
 
@@ -140,3 +202,30 @@ def test_streaming_totals_keep_a_null_platform_group(spark, scratch):
                              str(scratch / "ck"))
     got = {r.platform: (r.events, r.devices) for r in intraday.intraday_totals_table(spark, str(scratch / "t")).collect()}
     assert got == {None: (2, 2), "WEB": (1, 1)}
+
+
+def test_streaming_totals_without_any_device(spark, scratch):
+    source = scratch / "in"
+    source.mkdir()
+    raw_frame(spark, [raw_event(user_pseudo_id=None)]).coalesce(1).write.parquet(str(source / "p0"))
+    intraday.intraday_totals(intraday.read_intraday_stream(spark, str(source / "*")), str(scratch / "t"),
+                             str(scratch / "ck"))
+    totals = intraday.intraday_totals_table(spark, str(scratch / "t")).first()
+    assert (totals.events, totals.devices) == (1, 0)
+
+
+def test_streamed_report_leaves_final_days_to_the_history(spark, scratch):
+    source, history = scratch / "in", str(scratch / "history")
+    source.mkdir()
+    bought = {"total_item_quantity": 1, "tax_value": None, "unique_items": 1, "transaction_id": "x",
+              "purchase_revenue": 10.0}
+    row = raw_event(event_date="20251210", table_suffix="20251210", user_pseudo_id="a", event_name="purchase",
+                    event_timestamp=micros("2025-12-10T15:00:00"), ecommerce=bought,
+                    event_params=[param("ga_session_id", integer=1765378800)])
+    flat_table.write_flat_events(normalize_events(raw_frame(spark, [row])), history)
+    raw_frame(spark, [row]).coalesce(1).write.parquet(str(source / "p0"))
+    intraday.session_attribution_stream(
+        intraday.read_intraday_stream(spark, str(source / "*")), lambda: flat_table.read_flat_events(spark, history),
+        str(scratch / "flat"), str(scratch / "report"), str(scratch / "ck"))
+    report = daily.read_report(spark, str(scratch / "report"))
+    assert report.agg(F.sum("total_revenue")).first()[0] == 10.0
