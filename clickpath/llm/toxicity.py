@@ -30,7 +30,7 @@ TERMS = 1024
 LEAST_TEXTS = 5
 FACTORS = 8
 EPOCHS = 12
-BATCH = 256
+BATCH = 32
 STEP = 0.05
 DECAY = 1e-4
 THRESHOLD = 0.7
@@ -99,7 +99,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Factoriza
     ratio = np.sqrt((1 - labels.mean()) / labels.mean())
     importance = np.where(labels == 1, max(ratio, 1), max(1 / ratio, 1))
     rng = np.random.default_rng(seed)
-    machine = FactorizationMachine(terms, 0.0, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)))
+    machine = FactorizationMachine(terms, 0.0, np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS)))
     seen = [1e-8, np.full(len(terms), 1e-8), np.full((len(terms), FACTORS), 1e-8)]
     for _ in range(EPOCHS):
         order = rng.permutation(len(texts))
