@@ -5,8 +5,9 @@ Besides a weight per term the machine has a short vector per term, whose inner
 products weigh pairs of terms: an insult beside a group's name can count for
 more than the two apart.
 
-The machine learns from a bounded sample of labelled texts, on the driver; only
-hashed terms reach it. All texts are then scored where they lie.
+The machine learns from a bounded sample of labelled texts, on the driver. Spark
+counts the terms and chooses those that tell the labels apart; only these reach
+the driver. All texts are then scored where they lie.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.runtime import materialize
+
 #: Labelled texts of each label that the machine learns from, at most.
 SAMPLE_PER_LABEL = 6000
 TERM_BITS = 24
@@ -73,36 +76,29 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def choose_terms(texts: list[np.ndarray], labels: np.ndarray, terms: int = TERMS) -> np.ndarray:
-    """The terms whose share of texts differs most between the labels, by the chi-square statistic."""
-    found, at = np.unique(np.concatenate(texts), return_inverse=True)
-    toxic = np.bincount(at, np.repeat(labels, [len(t) for t in texts]), len(found))
-    count = np.bincount(at, minlength=len(found))
-    share = labels.mean()
-    strength = (toxic - count * share) ** 2 / (count * share * (1 - share))
-    strength[count < LEAST_TEXTS] = 0
-    best = np.lexsort((found, -strength))[:terms]
-    return np.sort(found[best[strength[best] > 0]])
+def choose_terms(rows: DataFrame, terms: int = TERMS) -> np.ndarray:
+    """The terms whose share of rows (toxic, terms) differs most between the labels, by the chi-square statistic."""
+    share = F.lit(rows.agg(F.avg("toxic")).first()[0])
+    found = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+    counts = found.agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic")).where(F.col("texts") >= LEAST_TEXTS)
+    strength = F.pow(F.col("toxic") - F.col("texts") * share, 2) / (F.col("texts") * share * (1 - share))
+    best = counts.select("term", strength.alias("strength")).where("strength > 0")
+    return np.array(sorted(r.term for r in best.orderBy(F.desc("strength"), "term").limit(terms).collect()), np.int32)
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
-    """Fit the machine by AdaGrad on the logistic loss.
+def fit(terms: np.ndarray, positions: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
+    """Fit the machine by AdaGrad on the logistic loss, from each text's positions in terms and its label.
 
     A text of the rarer label counts for as much as the square root of the
-    labels' ratio. With one label only, every text scores its share (0 or 1).
+    labels' ratio.
     """
-    if len(set(labels.tolist())) < 2:
-        bias = 30.0 if len(labels) and labels[0] else -30.0
-        return FactorizationMachine(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, FACTORS)))
-    terms = choose_terms(texts, labels)
-    positions = [np.flatnonzero(np.isin(terms, t, assume_unique=True)) for t in texts]
     ratio = np.sqrt((1 - labels.mean()) / labels.mean())
     importance = np.where(labels == 1, max(ratio, 1), max(1 / ratio, 1))
     rng = np.random.default_rng(seed)
     machine = FactorizationMachine(terms, 0.0, np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS)))
     seen = [1e-8, np.full(len(terms), 1e-8), np.full((len(terms), FACTORS), 1e-8)]
     for _ in range(EPOCHS):
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(positions))
         for at in range(0, len(order), BATCH):
             rows = order[at : at + BATCH]
             sizes = np.array([len(positions[r]) for r in rows])
@@ -126,7 +122,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) ->
     """Learn from docs (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
     Of each label the first `sample` ids by hash are used. NULL ids and labels
-    are skipped. An id with both labels counts as toxic.
+    are skipped. An id with both labels counts as toxic. With one label only
+    every text scores its share, 0 or 1; without labels, 0.
     """
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
@@ -136,11 +133,22 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) ->
     def terms(texts: pa.Array) -> pa.Array:
         return pa.array([hashed_terms(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
-    # two ids and labels of `sample` rows each: a bounded table
+    # the ids and labels of 2 * sample texts: a bounded table
     chosen = docs.select("doc_id", "text").join(F.broadcast(parts[0].union(parts[1])), "doc_id")
-    table = chosen.select("doc_id", "toxic", terms("text").alias("terms")).toArrow().sort_by("doc_id")
-    texts = [t.values.to_numpy() for t in table["terms"]]
-    return fit(texts, table["toxic"].to_numpy().astype(np.float64))
+    rows = materialize(chosen.select("doc_id", "toxic", terms("text").alias("terms")))
+    seen = [r.toxic for r in rows.select("toxic").distinct().collect()]
+    if len(seen) < 2:
+        bias = 30.0 if seen == [1] else -30.0
+        return FactorizationMachine(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, FACTORS)))
+    weighed = choose_terms(rows)
+
+    @F.arrow_udf("array<int>")
+    def positions(found: pa.Array) -> pa.Array:
+        places = [np.flatnonzero(np.isin(weighed, t.values.to_numpy())).astype(np.int32) for t in found]
+        return pa.array(places, pa.list_(pa.int32()))
+
+    table = rows.select("doc_id", "toxic", positions("terms").alias("at")).toArrow().sort_by("doc_id")
+    return fit(weighed, [t.values.to_numpy() for t in table["at"]], table["toxic"].to_numpy().astype(np.float64))
 
 
 def toxicity_column(text: str, machine: FactorizationMachine) -> Column:
