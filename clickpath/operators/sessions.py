@@ -40,13 +40,22 @@ def with_next_session_id(
 ) -> DataFrame:
     """next_session_id: the own id, else the id of the event with the smallest
     (event_timestamp, id) among id-holding events of the same device and
-    event_date at or after this one (ties included); NULL when none."""
+    event_date at or after this one (ties included); NULL when none.
+
+    Events with an id bypass the scan. It takes only those without, and narrow
+    donor rows of the device-days that have such events."""
     own = F.col("ep_ga_session_id")
+    device_day = [DEVICE, "event_date"]
+    lacking = events.where(own.isNull())
+    donors = events.where(own.isNotNull()).select(*device_day, "event_timestamp", own)
+    donors = donors.join(lacking.select(*device_day).distinct(), device_day, "left_semi")
     candidate = F.when(own.isNotNull(), F.struct(F.col("event_timestamp").alias("ts"), own.alias("id")))
     scanned = min_at_or_after(
-        events, [DEVICE, "event_date"], "event_timestamp", candidate, "_next", bucket_micros, hot_rows
+        lacking.unionByName(donors, allowMissingColumns=True),
+        device_day, "event_timestamp", candidate, "_next", bucket_micros, hot_rows,
     )
-    return scanned.withColumn("next_session_id", F.coalesce(own, F.col("_next")["id"])).drop("_next")
+    repaired = scanned.where(own.isNull()).withColumn("next_session_id", F.col("_next")["id"]).drop("_next")
+    return events.where(own.isNotNull()).withColumn("next_session_id", own).unionByName(repaired)
 
 
 def session_number_column(tolerance_seconds: int = SESSION_ID_TOLERANCE_SECONDS) -> Column:

@@ -9,6 +9,7 @@ from compare import diff, spark_rows
 from pyspark.sql import functions as F
 
 from clickpath.config import blended_preset, range_preset
+from clickpath.operators.metrics import session_metrics
 from clickpath.operators.normalize import normalize_events
 from clickpath.plans import catalog, reports
 from clickpath.sources.flat_table import read_flat_events
@@ -67,8 +68,12 @@ def test_one_row_per_session_counts_money_once(spark, root):
     flat = catalog.flat_events(spark, root)
     cfg = range_preset("2025-12-01", "2025-12-31").with_(one_row_per_session=True)
     report_total = reports.attribution_report(flat, cfg).agg(F.sum("total_revenue")).first()[0]
-    joined_total = reports.joined_sessions(flat, cfg).agg(F.sum("total_revenue")).first()[0]
-    assert report_total == pytest.approx(joined_total)
+    in_period = F.col("event_date").between("2025-12-01", "2025-12-31")
+    dated = reports.session_rows(reports.keyed_events(flat, cfg), cfg).where(in_period).select("session_id").distinct()
+    metrics = session_metrics(flat.where(in_period & (F.col("platform") == "WEB")))
+    expected = metrics.join(dated, "session_id", "left_semi").agg(F.sum("total_revenue")).first()[0]
+    assert expected > 0
+    assert report_total == pytest.approx(expected)
 
 
 def test_blended_equals_device_report_without_users_hyphens_or_apps(spark, root):
