@@ -122,7 +122,6 @@ def collapse_sessions(
     by_platform: bool = False,
     one_row_per_session: bool = False,
     with_user: bool = False,
-    scope: tuple[str, ...] = (),
     with_device_channel: bool = False,
 ) -> DataFrame:
     """One row per session key and distinct vendor channel (NULL is a value).
@@ -131,7 +130,7 @@ def collapse_sessions(
     first logged-in user and with_device_channel the device channel
     (canal_dispositivo) of its earliest event that has one.
     one_row_per_session keeps only the vendor channel of the earliest event
-    that has one. scope columns are extra grouping keys carried to the output.
+    that has one.
     """
     aggregates = session_summary_aggregates()
     vendor = F.col("ga_session_attr")
@@ -148,7 +147,7 @@ def collapse_sessions(
         aggregates.append(_first_by_time(F.col("user_id")).alias("user_id"))
     if with_device_channel:
         aggregates.append(_first_by_time(F.col("canal_dispositivo")).alias("canal_dispositivo"))
-    sessions = keyed.groupBy(*scope, *SESSION_KEY).agg(*aggregates)
+    sessions = keyed.groupBy(*SESSION_KEY).agg(*aggregates)
     if not one_row_per_session:
         sessions = sessions.select("*", F.explode("_variants").alias("_variant")).select(
             "*", "_variant.*"
@@ -160,7 +159,37 @@ def collapse_sessions(
         columns.append("user_id")
     if with_device_channel:
         columns.append("canal_dispositivo")
-    return _with_session_id(sessions).select(*columns, NUMBER, *scope)
+    return _with_session_id(sessions).select(*columns, NUMBER)
+
+
+def session_days(keyed: DataFrame) -> DataFrame:
+    """One mergeable row per session key, event date and vendor channel.
+
+    Each column keeps the order it was chosen by, so merge_session_days gets
+    the rows of collapse_sessions from any choice of days."""
+    channel = F.col("manual_traffic_source")
+    moment = F.col("event_timestamp").alias("t")
+    return keyed.groupBy(*SESSION_KEY, "event_date", "ga_session_attr").agg(
+        F.min("event_timestamp").alias("_opened"),
+        F.min("event_timestamp_seconds").alias("_second"),
+        F.min(F.struct(moment, channel.isNull().alias("n"), channel.alias("v"))).alias("_first"),
+        F.max(F.when(channel.isNotNull(), F.struct(moment, channel.alias("v")))).alias("_last"),
+    )
+
+
+def merge_session_days(days: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Session rows, one per distinct vendor channel, from rows of session_days.
+
+    scope columns are extra grouping keys carried to the output."""
+    sessions = days.groupBy(*scope, *SESSION_KEY).agg(
+        F.min(F.struct("_opened", "event_date"))["event_date"].alias("event_date"),
+        F.min("_second").alias("first_event_timestamp_seconds"),
+        F.min("_first")["v"].alias("first_value_traffic_source"),
+        F.max("_last")["v"].alias("last_attribution_event_traffic_source"),
+        F.collect_set(F.struct("ga_session_attr")).alias("_variants"),
+    )
+    variants = sessions.select("*", F.inline("_variants"))
+    return _with_session_id(variants).select(*SESSION_COLUMNS, NUMBER, *scope)
 
 
 def session_table(keyed: DataFrame, aggregates: list[Column]) -> DataFrame:

@@ -22,9 +22,9 @@ from clickpath.config import (
     daily_preset,
     range_preset,
 )
-from clickpath.operators import audits, credit, metrics, normalize, sessions, touches
+from clickpath.operators import audits, cohorts, credit, metrics, normalize, sessions, touches
 from clickpath.streaming import intraday
-from clickpath.plans import daily, reports
+from clickpath.plans import campaigns, daily, journeys, reconciliation, reports
 from clickpath.runtime import materialize, new_run_dir, tune_session
 from clickpath.schemas import FLAT_SUMMARY_COLUMNS
 from clickpath.sources import export, flat_table
@@ -482,6 +482,39 @@ def device_user_components(spark: SparkSession, root: str) -> DataFrame:
     return components(flat_events(spark, root))
 
 
+# Journeys, campaigns and reconciliation
+
+
+def conversion_paths(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    return journeys.conversion_paths(flat_events(spark, root), range_preset(start, end))
+
+
+def multi_touch_credit(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    return journeys.multi_touch_credit(flat_events(spark, root), range_preset(start, end))
+
+
+def purchase_funnel(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    return journeys.purchase_funnel(flat_events(spark, root), range_preset(start, end))
+
+
+def campaign_report(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    return campaigns.campaign_report(flat_events(spark, root), range_preset(start, end))
+
+
+def acquisition_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.acquisition_cohorts(flat_events(spark, root))
+
+
+def revenue_reconciliation(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    return reconciliation.revenue_reconciliation(flat_events(spark, root), range_preset(start, end))
+
+
+def report_restatement(spark: SparkSession, root: str, start="2025-12-22", end="2025-12-31") -> DataFrame:
+    """What the daily shards of ga_events change in reports made from events_treated."""
+    shards = export.select_daily_shards(raw_daily(spark, root), "00000000", "99999999")
+    return reconciliation.report_restatement(flat_events(spark, root), normalize.normalize_events(shards), start, end)
+
+
 # Streaming over the intraday export
 
 

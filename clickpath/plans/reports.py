@@ -28,7 +28,7 @@ from clickpath.operators.credit import (
     reconcile_column,
 )
 from clickpath.operators.metrics import channel_report, join_session_metrics, session_metrics
-from clickpath.operators.sessions import collapse_sessions, with_session_key
+from clickpath.operators.sessions import collapse_sessions, merge_session_days, session_days, with_session_key
 from clickpath.operators.touches import with_event_channels
 from clickpath.runtime import materialize
 from clickpath.sources.flat_table import scan_lookback
@@ -54,16 +54,18 @@ BLENDED_SESSION_COLUMNS = (
 )
 
 
-def history_events(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
+def history_events(flat: DataFrame, cfg: ReportConfig, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows the sessions are built from: the padded period, known devices."""
-    extra = ("canal_dispositivo",) if cfg.device_channel_dim else ()
+    if cfg.device_channel_dim:
+        extra = (*extra, "canal_dispositivo")
     rows = scan_lookback(flat, cfg.start, cfg.end, cfg.pad_days, cfg.history_platform, extra=extra)
     return rows.where(F.col("user_pseudo_id").isNotNull())
 
 
-def keyed_events(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """History events with their touch channel, vendor channel and session key."""
-    events = with_event_channels(history_events(flat, cfg), cfg.channel_mode, cfg.decode_utm)
+def keyed_events(flat: DataFrame, cfg: ReportConfig, extra: tuple[str, ...] = ()) -> DataFrame:
+    """History events with their touch channel, vendor channel and session key;
+    extra names further flat columns to carry."""
+    events = with_event_channels(history_events(flat, cfg, extra), cfg.channel_mode, cfg.decode_utm)
     return with_session_key(events, cfg.tolerance_seconds, hot_rows=cfg.hot_key_rows)
 
 
@@ -181,25 +183,25 @@ def daily_device_reports(flat: DataFrame, start, end) -> DataFrame:
     daily run would.
 
     Session ids are repaired once (the repair only looks within a device's
-    day, so it does not depend on the report day). Each keyed event is then
-    repeated for every report day whose history holds it (at most
-    pad_days + 1 times) and its device id is scoped by that day, so that
-    sessions, lookbacks and the metrics join never mix report days; the
-    session date must equal the scope day. The scoped device id only exists
+    day, so it does not depend on the report day). Events are reduced to one
+    row per session and event date. Only these rows are repeated for every
+    report day whose history holds them (at most pad_days + 1 times), with the
+    device id scoped by that day, so that sessions, lookbacks and the metrics
+    join never mix report days; the session date must equal the scope day. The scoped device id only exists
     inside the job: the report carries no ids, and per-day distinct counts
     are unchanged by a prefix shared within the day.
     """
     first, last = as_date(start), as_date(end)
     cfg = daily_preset(first + dt.timedelta(days=1)).with_(start=first, end=last)
-    keyed = keyed_events(flat, cfg)
+    parts = session_days(keyed_events(flat, cfg))
     scope = F.explode(
         F.sequence(
             F.greatest(F.col("event_date"), F.lit(first)),
             F.least(F.date_add(F.col("event_date"), cfg.pad_days), F.lit(last)),
         )
     )
-    scoped = keyed.select("*", scope.alias("_day")).withColumn("user_pseudo_id", _scoped_device("_day"))
-    sessions = materialize(collapse_sessions(scoped, scope=("_day",)))
+    scoped = parts.select("*", scope.alias("_day")).withColumn("user_pseudo_id", _scoped_device("_day"))
+    sessions = materialize(merge_session_days(scoped, scope=("_day",)))
     credited = attribute_sessions(sessions, cfg)
     dated = credited.where(F.col("event_date") == F.col("_day")).drop("_day")
     events = in_period(flat, cfg).where(F.col("platform") == cfg.metrics_platform)
