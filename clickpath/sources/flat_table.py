@@ -89,8 +89,10 @@ def backfill_flat_events(
     """Flatten every daily shard with suffix in [start, end] into the table.
 
     The unit of work is the event date: a shard may hold late rows of other
-    days, so each day is filled from all shards of the range at once and
-    written whole. Groups of days_per_commit days are written and then recorded
+    days, so each day that the range touches is filled from all daily shards in
+    raw_paths at once, also those outside the range, and written whole. Rows of
+    such a day whose shard is no longer in raw_paths are not kept.
+    Groups of days_per_commit days are written and then recorded
     in a progress folder inside the table (ignored by readers, as its name
     starts with '_'). A rerun after a stop skips days recorded for this range or
     a wider one and redoes the rest. Returns the days written in this run.
@@ -98,9 +100,10 @@ def backfill_flat_events(
     shards = read_event_shards(spark, raw_paths, start, end)
     done = _done_days(spark, path, start, end)
     pending = sorted({r.event_date for r in shards.select("event_date").distinct().collect()} - done)
+    every_shard = read_event_shards(spark, raw_paths, "00000000", "99999999")
     for first in range(0, len(pending), days_per_commit):
         days = pending[first : first + days_per_commit]
-        write_flat_events(normalize_events(shards.where(F.col("event_date").isin(days))), path)
+        write_flat_events(normalize_events(every_shard.where(F.col("event_date").isin(days))), path)
         spark.createDataFrame([(day, start, end) for day in days], PROGRESS_SCHEMA).write.mode("append").parquet(
             f"{path}/{PROGRESS_DIR}"
         )

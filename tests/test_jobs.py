@@ -68,6 +68,16 @@ def test_backfill_resumes_and_keeps_late_rows(spark, scratch):
     assert stored.where("user_pseudo_id = 'late'").count() == 1
 
 
+def test_backfill_of_the_next_range_keeps_stored_days_whole(spark, scratch):
+    export, path = _shards(spark, scratch), str(scratch / "flat")
+    flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251210")
+    # the second range holds a late row of the first one's day
+    flat_table.backfill_flat_events(spark, [export], path, "20251211", "20251212")
+    stored = flat_table.read_flat_events(spark, path)
+    days = {str(r.event_date): r["count"] for r in stored.groupBy("event_date").count().collect()}
+    assert days == {"2025-12-10": 4, "2025-12-11": 3, "2025-12-12": 3}
+
+
 def test_backfill_stops_and_goes_on(spark, scratch, monkeypatch):
     export, path = _shards(spark, scratch), str(scratch / "flat")
     write, written = flat_table.write_flat_events, []
