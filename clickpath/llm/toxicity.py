@@ -28,8 +28,11 @@ SAMPLE_PER_LABEL = 6000
 TERM_BITS = 24
 #: Word beginnings of these lengths are terms, so inflected and compound forms count together.
 BEGINNINGS = (4, 5, 6, 7, 8)
-#: Terms with a weight, and the least number of sampled texts that have them.
+#: The strongest terms have a weight, and so has every other term of at least CLEAR strength,
+#: which chance gives to about one term in two million.
 TERMS = 1024
+CLEAR = 25.0
+#: The least number of sampled texts that have a term with a weight.
 LEAST_TEXTS = 5
 FACTORS = 8
 EPOCHS = 12
@@ -77,13 +80,18 @@ class FactorizationMachine:
 
 
 def choose_terms(rows: DataFrame, terms: int = TERMS) -> np.ndarray:
-    """The terms whose share of rows (toxic, terms) differs most between the labels, by the chi-square statistic."""
+    """The terms whose share of rows (toxic, terms) differs most between the labels, by the chi-square statistic.
+
+    These are the `terms` strongest and all others that clearly differ, so their number grows with the insults known.
+    """
     share = F.lit(rows.agg(F.avg("toxic")).first()[0])
     found = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = found.agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic")).where(F.col("texts") >= LEAST_TEXTS)
     strength = F.pow(F.col("toxic") - F.col("texts") * share, 2) / (F.col("texts") * share * (1 - share))
-    best = counts.select("term", strength.alias("strength")).where("strength > 0")
-    return np.array(sorted(r.term for r in best.orderBy(F.desc("strength"), "term").limit(terms).collect()), np.int32)
+    differing = materialize(counts.select("term", strength.alias("strength")).where("strength > 0"))
+    strongest = differing.orderBy(F.desc("strength"), "term").limit(terms)
+    chosen = strongest.union(differing.where(F.col("strength") >= CLEAR))
+    return np.array(sorted({r.term for r in chosen.collect()}), np.int32)
 
 
 def fit(terms: np.ndarray, positions: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> FactorizationMachine:

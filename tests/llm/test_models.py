@@ -112,3 +112,17 @@ def test_toxicity_learns_terms_and_pairs(spark):
     one_label = toxicity.train(table, table.where("toxic = 0").select("doc_id", "toxic"))
     assert one_label.score("grumf") < 0.01
     assert toxicity.train(table, table.limit(0)).score(None) < 0.01
+
+
+def test_toxicity_learns_rare_insults_beside_many_common_ones(spark):
+    # made-up insults: 200 common ones, five to a text, and 40 rare ones, each alone in ten texts
+    rng = np.random.default_rng(6)
+    insults = ["".join(rng.choice(list("bdfgklmnprstuvz"), 9)) for _ in range(240)]
+    common, rare = insults[:200], insults[200:]
+    toxic = [common[i % 40 * 5 : i % 40 * 5 + 5] for i in range(600)] + [[word] for word in rare * 10]
+    texts = [" ".join([*(f"w{n}" for n in rng.integers(0, 300, 6)), *words]) for words in toxic + [[]] * 4000]
+    rows = [(i, text, int(i < len(toxic))) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.train(table, table.select("doc_id", "toxic"))
+    assert np.mean([machine.score(f"w1 w2 {word}") >= toxicity.THRESHOLD for word in rare]) > 0.9
+    assert machine.score("w1 w2 w3") < 0.5
