@@ -111,3 +111,35 @@ def secrets(text):
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(("assign", "access", "hex")[k], a, b) for a, k, b in sorted(found)]
+
+
+def repaired_conversation(messages):
+    """[(turn, role, text)] in order → (faults by count, cost, letters, repaired messages), over all states at once."""
+    faults, seen = [], set()
+    for _, role, text in messages:
+        last = text.strip(SPACES)[-1:]
+        faults.append(2 if not last else 3 if (role, text) in seen else int(last not in ".!?"))
+        seen.add((role, text))
+    after = {"": "user", "s": "user", "u": "assistant", "a": "user"}
+    best = {"": (0, "", [])}
+
+    def offer(states, state, found):
+        if state not in states or found[:2] < states[state][:2]:
+            states[state] = found
+
+    for place in range(len(messages) + 1):
+        for _ in range(2):
+            for state, (cost, letters, said) in list(best.items()):
+                offer(best, after[state][0], (cost + 2, letters + "I", said + [(after[state], "")]))
+        if place == len(messages):
+            break
+        (_, role, text), fault, then = messages[place], faults[place], {}
+        for state, (cost, letters, said) in best.items():
+            offer(then, state, (cost + 3, letters + "D", said))
+            if fault < 2:
+                if role[:1] == after[state][0] or (role[:1] == "s" and not state):
+                    offer(then, role[:1], (cost + fault, letters + "K", said + [(role, text)]))
+                offer(then, after[state][0], (cost + 2 + fault, letters + "R", said + [(after[state], text)]))
+        best = then
+    cost, letters, said = min((best[s] for s in ("", "a") if s in best), key=lambda found: found[:2])
+    return [faults.count(f) for f in (2, 3, 1)], cost, letters, said
