@@ -143,3 +143,29 @@ def repaired_conversation(messages):
         best = then
     cost, letters, said = min((best[s] for s in ("", "a") if s in best), key=lambda found: found[:2])
     return [faults.count(f) for f in (2, 3, 1)], cost, letters, said
+
+
+def collocations(docs, max_words=3, min_count=10, covered=50, top=2000):
+    """docs: [(lang, text)] → rows (lang, rank, phrase, a, l, r, n, score)."""
+    count, total = defaultdict(int), defaultdict(int)
+    for lang, text in docs:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text or "")):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            total[lang] += len(found)
+            for size in range(1, max_words + 1):
+                for i in range(len(found) - size + 1):
+                    count[lang, tuple(found[i : i + size])] += 1
+    candidates = {p: a for p, a in count.items() if len(p[1]) > 1 and a >= min_count}
+    rows = defaultdict(list)
+    for (lang, phrase), a in candidates.items():
+        n, inside = len(phrase), lambda longer: any(longer[i : i + n] == phrase for i in range(len(longer) - n + 1))
+        if any(100 * b >= covered * a for (other, p), b in candidates.items() if other == lang and len(p) > n and inside(p)):
+            continue
+        parts = [(count[lang, phrase[:k]], count[lang, phrase[k:]]) for k in range(1, n)]
+        score, _, l, r = min((10**6 * a * a // (l * r), k, l, r) for k, (l, r) in enumerate(parts))
+        rows[lang].append((-score, -a, " ".join(phrase).encode(), l, r))
+    return [
+        (lang, rank, phrase.decode(), -a, l, r, total[lang], -score)
+        for lang, own in rows.items() for rank, (score, a, phrase, l, r) in enumerate(sorted(own)[:top], 1)
+    ]
