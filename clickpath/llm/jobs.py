@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from clickpath.llm import (
     byte_pairs,
+    collocations,
     exact_search,
     lines,
     mixing,
     permutation_index,
+    quality,
     secrets,
     simhash,
     substrings,
@@ -46,9 +48,9 @@ def rank_file(folder: str | None = None) -> bytes:
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is kept from learning: a third of them, by the CRC-32 of the id as text."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
+def held_out(doc_id: str = "doc_id", parts: int = 3, part: int = 1) -> Column:
+    """Whether a document is kept from learning: one part of them, by the CRC-32 of the id as text."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts == part, F.lit(False))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.FactorizationMachine:
@@ -130,3 +132,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     machine = train_toxicity(docs, read(spark, root, "labels"))
     scores = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_column("text", machine).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def phrase_table(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two or three words in each language."""
+    return collocations.mine_collocations(read(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for quality; a fifth of the labels is kept from learning."""
+    docs, kept_out = read(spark, root, "documents"), held_out(parts=5, part=0)
+    model = quality.train(docs, read(spark, root, "labels").where(~kept_out))
+    scores = docs.select("doc_id", kept_out.alias("held_out"), quality.quality_column("text", model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
