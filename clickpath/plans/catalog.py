@@ -135,6 +135,15 @@ def refresh_flat_events(spark: SparkSession, root: str) -> DataFrame:
     return flat_table.read_flat_events(spark, target).select(*FLAT_SUMMARY_COLUMNS)
 
 
+def merge_late_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stored table = events_treated; every daily shard of ga_events is merged, late rows into their own day."""
+    target = f"{new_run_dir(spark, 'merge_late_events')}/flat"
+    flat_table.write_flat_events(flat_events(spark, root), target)
+    shards = export.select_daily_shards(raw_daily(spark, root), "00000000", "99999999")
+    flat_table.merge_late_events(spark, shards, target)
+    return flat_table.read_flat_events(spark, target).select(*FLAT_SUMMARY_COLUMNS)
+
+
 def daily_refresh_report(spark: SparkSession, root: str, run_date="2026-01-05") -> DataFrame:
     run = new_run_dir(spark, "daily_refresh_report")
     store = f"{run}/flat"

@@ -16,7 +16,6 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -27,7 +26,7 @@ from clickpath.operators.normalize import normalize_events
 from clickpath.plans.daily import write_report_days
 from clickpath.plans.reports import daily_device_reports, report_days
 from clickpath.schemas import FLAT_COLUMNS, RAW_EVENT_SCHEMA
-from clickpath.sources.flat_table import read_flat_events
+from clickpath.sources.flat_table import read_flat_events, read_stored
 
 SUMS_SCHEMA = "event_date date, platform string, events long, purchases long, revenue double, batch_id long"
 DEVICES_SCHEMA = "event_date date, platform string, user_pseudo_id string, batch_id long"
@@ -82,7 +81,7 @@ def dedupe_intraday(stream: DataFrame, sink: str, checkpoint: str, available_now
     def absorb(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
-        stored = _read_stored(spark, sink, stored_schema).where(
+        stored = read_stored(spark, sink, stored_schema).where(
             (F.col("batch_id") != batch_id) & F.col("event_date").between(first, last)
         )
         earlier = stored.select(*columns).toDF(*[f"stored_{name}" for name in columns])
@@ -93,16 +92,6 @@ def dedupe_intraday(stream: DataFrame, sink: str, checkpoint: str, available_now
     return _run(writer, available_now)
 
 
-def _read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table that earlier batches stored; empty before the first."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _batch_partials(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = batch.withColumn("event_date", parse_export_date(F.col("event_date")))
     purchase = F.col("event_name") == PURCHASE_EVENT
@@ -123,10 +112,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def intraday_totals_table(spark: SparkSession, out: str) -> DataFrame:
     """Running totals from the per-batch partials stored so far."""
-    sums = _read_stored(spark, f"{out}/sums", SUMS_SCHEMA).groupBy("event_date", "platform").agg(
+    sums = read_stored(spark, f"{out}/sums", SUMS_SCHEMA).groupBy("event_date", "platform").agg(
         F.sum("events").alias("events"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     )
-    devices = _read_stored(spark, f"{out}/devices", DEVICES_SCHEMA).groupBy("event_date", "platform").agg(
+    devices = read_stored(spark, f"{out}/devices", DEVICES_SCHEMA).groupBy("event_date", "platform").agg(
         F.count_distinct("user_pseudo_id").alias("devices")
     )
     same_group = (sums["event_date"] == devices["event_date"]) & sums["platform"].eqNullSafe(devices["platform"])

@@ -56,9 +56,8 @@ def test_backfill_resumes_and_keeps_late_rows(spark, scratch):
     path = str(scratch / "flat")
     written = flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251211")
     assert written == ["20251210", "20251211"]
-    # a wider range may hold late rows of days that are done, so they are filled again
     written = flat_table.backfill_flat_events(spark, [export], path, "20251201", "20251231")
-    assert written == ["20251210", "20251211", "20251212"]
+    assert written == ["20251212"]
     assert flat_table.backfill_flat_events(spark, [export], path, "20251201", "20251231") == []
     stored = flat_table.read_flat_events(spark, path)
     expected = normalize_events(
@@ -71,6 +70,7 @@ def test_backfill_resumes_and_keeps_late_rows(spark, scratch):
 def test_backfill_of_the_next_range_keeps_stored_days_whole(spark, scratch):
     export, path = _shards(spark, scratch), str(scratch / "flat")
     flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251210")
+    assert flat_table.read_flat_events(spark, path).count() == 3
     # the second range holds a late row of the first one's day
     flat_table.backfill_flat_events(spark, [export], path, "20251211", "20251212")
     stored = flat_table.read_flat_events(spark, path)
@@ -78,6 +78,39 @@ def test_backfill_of_the_next_range_keeps_stored_days_whole(spark, scratch):
     assert days == {"2025-12-10": 4, "2025-12-11": 3, "2025-12-12": 3}
 
 
+def test_backfill_keeps_days_whose_shard_has_left_the_export(spark, scratch):
+    export, path = _shards(spark, scratch), str(scratch / "flat")
+    flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251210")
+    newer = str(scratch / "newer")
+    spark.read.parquet(export).where("table_suffix <> '20251210'").write.parquet(newer)
+    for _ in range(2):
+        flat_table.backfill_flat_events(spark, [newer], path, "20251211", "20251212")
+    stored = flat_table.read_flat_events(spark, path)
+    assert _rows(stored) == _rows(normalize_events(spark.read.parquet(export).where("table_suffix not like 'i%'")))
+
+
+def test_late_rows_join_their_day(spark, scratch):
+    def event(day, shard, device, times=1):
+        return [raw_event(event_date=day, table_suffix=shard, user_pseudo_id=device)] * times
+
+    path = str(scratch / "flat")
+    stored = event("20251209", "20251209", "kept", 3) + event("20251210", "20251210", "old") + event("20251208", "20251208", "x")
+    flat_table.write_flat_events(normalize_events(raw_frame(spark, stored)), path)
+    new = event("20251210", "20251210", "twice", 2) + event("20251211", "20251211", "next")
+    # late rows: known once or more often than stored, new, and of a day that only they reach
+    new += event("20251210", "20251211", "twice", 3) + event("20251209", "20251210", "kept", 2)
+    new += event("20251209", "20251211", "late", 2) + event("20251207", "20251211", "alone")
+    shards = raw_frame(spark, new)
+    untouched = sorted((scratch / "flat" / "event_date=2025-12-08").iterdir())
+    for _ in range(2):
+        flat_table.merge_late_events(spark, shards, path)
+        rows = flat_table.read_flat_events(spark, path).groupBy("event_date", "user_pseudo_id").count().collect()
+        assert {(str(r.event_date)[8:], r.user_pseudo_id): r["count"] for r in rows} == {
+            ("07", "alone"): 1, ("08", "x"): 1, ("09", "kept"): 3, ("09", "late"): 2, ("10", "twice"): 3, ("11", "next"): 1,
+        }
+    assert sorted((scratch / "flat" / "event_date=2025-12-08").iterdir()) == untouched
+
+
 def test_backfill_stops_and_goes_on(spark, scratch, monkeypatch):
     export, path = _shards(spark, scratch), str(scratch / "flat")
     write, written = flat_table.write_flat_events, []
@@ -90,7 +123,7 @@ def test_backfill_stops_and_goes_on(spark, scratch, monkeypatch):
 
     monkeypatch.setattr(flat_table, "write_flat_events", stops)
     with pytest.raises(KeyboardInterrupt):
-        flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251212", days_per_commit=1)
+        flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251212")
     monkeypatch.setattr(flat_table, "write_flat_events", write)
     left = flat_table.backfill_flat_events(spark, [export], path, "20251210", "20251212")
     assert left == ["20251211", "20251212"]
