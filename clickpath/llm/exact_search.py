@@ -41,7 +41,7 @@ def search_cells(k: int):
             upper = cells @ (q[at] * width) + middle[at] + slack[at]
             upper[ids == query_ids[at]] = -np.inf
             # the k-th best lower bound rules out most vectors before any is read
-            certain = min(k, len(ids) - 1)
+            certain = min(k, int(np.count_nonzero(ids != query_ids[at])))
             if certain > 0:
                 least = np.partition(upper, len(upper) - certain)[len(upper) - certain] - 2 * slack[at]
                 order = np.flatnonzero((upper >= least) & (upper > -np.inf))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpath.llm import byte_pairs, exact_search, permutation_index, toxicity, url_filter
+from clickpath.llm import vectors as vectors_module
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,19 @@ def test_exact_search(vectors):
     assert sorted(tuple(r) for r in found) == sorted(expected)
 
 
+def test_exact_search_returns_few_candidates_from_many_blocks(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.integers(-9, 9, 3 if i % 4 else 2).astype(float).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = vectors_module.search_blocks(table, F.col("vec_id") % 10 == 0, 20, exact_search.search_cells(20), "long", 8)
+    ranked = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        ranked.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    for query in range(0, 60, 10):
+        scores = sorted((-int(np.dot(v, rows[query][1])), i) for i, v in rows if i != query and len(v) == len(rows[query][1]))
+        assert ranked[query] == scores[:20]
+
+
 def test_approximate_search_recall(vectors):
     table, known = vectors
     ids = np.array(sorted(known))
