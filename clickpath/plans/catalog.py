@@ -24,6 +24,7 @@ from clickpath.config import (
 )
 from clickpath.operators import audits, cohorts, credit, metrics, normalize, sessions, touches
 from clickpath.streaming import intraday
+from clickpath.streaming.sessions import SessionStore, keep_sessions
 from clickpath.plans import campaigns, daily, journeys, reconciliation, reports
 from clickpath.runtime import materialize, new_run_dir, tune_session
 from clickpath.schemas import FLAT_SUMMARY_COLUMNS
@@ -502,6 +503,10 @@ def multi_touch_credit(spark: SparkSession, root: str, start=PERIOD[0], end=PERI
     return journeys.multi_touch_credit(flat_events(spark, root), range_preset(start, end))
 
 
+def data_driven_credit(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    return journeys.data_driven_credit(flat_events(spark, root), range_preset(start, end))
+
+
 def purchase_funnel(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
     return journeys.purchase_funnel(flat_events(spark, root), range_preset(start, end))
 
@@ -551,6 +556,15 @@ def stream_intraday_totals(spark: SparkSession, root: str) -> DataFrame:
     return intraday.intraday_totals_table(spark, f"{run}/totals")
 
 
+def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of events_treated, kept current while the intraday export arrives."""
+    run = new_run_dir(spark, "stream_sessions")
+    store = SessionStore(spark, f"{run}/store")
+    store.start(flat_events(spark, root))
+    keep_sessions(_intraday_stream(spark, root), store, f"{run}/checkpoint")
+    return store.sessions()
+
+
 def stream_session_attribution(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_session_attribution")
     intraday.session_attribution_stream(

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.config import DIRECT, ReportConfig
+from clickpath.operators import markov
 from clickpath.operators.credit import FIRST, LAST, START, default_direct, lookback_device
 from clickpath.operators.sessions import DEVICE, SESSION_KEY
 from clickpath.plans.reports import in_period, keyed_events, period_metrics, session_rows
+from clickpath.runtime import materialize
 
 PATH_SEPARATOR = " > "
 FUNNEL = {"viewed": "view_item", "added": "add_to_cart", "checked_out": "begin_checkout", "purchased": "purchase"}
@@ -116,6 +118,36 @@ def multi_touch_credit(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
     )
 
 
+def all_journeys(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Converting sessions of the period, and the latest session of each device without one, with their paths.
+
+    purchases is NULL for journeys that ended without a purchase."""
+    cfg = cfg.with_(one_row_per_session=True)
+    sessions = session_rows(keyed_events(flat, cfg), cfg)
+    dated = in_period(sessions, cfg)
+    buyers = period_metrics(flat, cfg).where(F.col("purchases") >= 1).select("session_id", "purchases", "total_revenue")
+    converting = materialize(dated.join(buyers, "session_id"))
+    others = dated.join(converting.select(DEVICE).distinct(), DEVICE, "left_anti")
+    latest = F.max(F.struct(START, "session_id", *(c for c in dated.columns if c not in (START, "session_id"))))
+    last = others.groupBy(DEVICE).agg(latest.alias("last")).select("last.*")
+    return with_path(converting.unionByName(last, allowMissingColumns=True), sessions, cfg.lookback_seconds)
+
+
+def data_driven_credit(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Conversions and revenue per channel, shared by how many conversions each channel's removal would cost."""
+    journeys = materialize(all_journeys(flat, cfg).select("path.channel", "purchases", "total_revenue"))
+    converts = F.col("purchases").isNotNull()
+    outcome = F.when(converts, markov.CONVERSION).otherwise(markov.LOSS)
+    effects = materialize(markov.removal_effects(markov.transition_counts(journeys, F.col("channel"), outcome)))
+    total = effects.agg(F.sum("removal_effect")).first()[0]
+    sessions, revenue = journeys.where(converts).agg(F.count(F.lit(1)), F.sum("total_revenue")).first()
+    weight = F.col("removal_effect") / F.lit(total)
+    return effects.select(
+        "channel", "removal_effect", (weight * sessions).alias("conversions"),
+        (weight * F.lit(revenue).cast("double")).alias("total_revenue"),
+    )
+
+
 def funnel_progress(keyed: DataFrame) -> DataFrame:
     """When each session reached each funnel step; NULL where it did not.
 

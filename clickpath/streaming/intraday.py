@@ -94,11 +94,10 @@ def dedupe_intraday(stream: DataFrame, sink: str, checkpoint: str, available_now
 
 def _batch_partials(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = batch.withColumn("event_date", parse_export_date(F.col("event_date")))
-    purchase = F.col("event_name") == PURCHASE_EVENT
     sums = rows.groupBy("event_date", "platform").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(purchase).alias("purchases"),
-        F.sum(F.when(purchase, F.col("ecommerce.purchase_revenue"))).alias("revenue"),
+        F.count_if(F.col("event_name") == PURCHASE_EVENT).alias("purchases"),
+        F.sum("ecommerce.purchase_revenue").alias("revenue"),
     )
     devices = rows.where(F.col("user_pseudo_id").isNotNull()).select("event_date", "platform", "user_pseudo_id").distinct()
     return sums, devices

@@ -2,7 +2,7 @@
 SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_date, platform,
   count(*) AS events,
   count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
-  sum(CASE WHEN event_name = 'purchase' THEN ecommerce.purchase_revenue END) AS revenue,
+  sum(ecommerce.purchase_revenue) AS revenue,
   count(DISTINCT user_pseudo_id) AS devices
 FROM ga_events_intraday
 GROUP BY ALL
