@@ -3,8 +3,8 @@
 Each round first links every node's larger neighbours to its smallest
 neighbour, then every node's smaller neighbours and itself to the smallest of
 them. Distances shrink by a constant factor, so a chain of n nodes needs about
-log n rounds. A round is two grouped minimums (combined map-side) and two
-joins, which adaptive execution splits when a node has very many neighbours.
+log n rounds. A round is two grouped minimums (combined map-side), each joined
+back to the edges; a node with very many neighbours is spread over several tasks.
 Its edges are checkpointed to the shared folder, so a lost executor only
 costs a re-read.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.operators.scans import with_key_summary
 from clickpath.runtime import materialize
 
 
@@ -41,19 +42,18 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
 
 
-def _smallest(links: DataFrame) -> DataFrame:
-    return links.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """Adds low, the smallest of u and its neighbours v."""
+    return with_key_summary(links, ["u"], [F.min("v").alias("low")], "v").withColumn("low", F.least("u", "low"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour (or itself)."""
-    both = links.union(links.select("v", "u"))
-    joined = both.join(_smallest(both), "u").where(F.col("v") > F.col("u"))
+    joined = _with_smallest(links.union(links.select("v", "u"))).where(F.col("v") > F.col("u"))
     return joined.select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them; links point from larger to smaller."""
-    low = _smallest(links)
-    moved = links.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-    return moved.union(low).where(F.col("u") != F.col("v")).distinct()
+    ends = F.inline(F.array(F.struct(F.col("v").alias("u"), F.col("low").alias("v")), F.struct("u", F.col("low").alias("v"))))
+    return _with_smallest(links).select(ends).where(F.col("u") != F.col("v")).distinct()

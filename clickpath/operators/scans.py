@@ -99,3 +99,21 @@ def max_before(
     scanned = sliced.withColumn(_LOCAL, F.max(_CANDIDATE).over(local))
     earlier = Window.partitionBy(*keys).orderBy(F.col(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     return _combine(sliced, scanned, keys, out, F.max, earlier, F.greatest)
+
+
+def with_key_summary(df: DataFrame, keys, aggregates: list[Column], spread_by: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Every row with the aggregates over all rows of its keys.
+
+    The aggregates are joined back. Adaptive execution doesn't split such a join, as
+    one side is grouped by its keys, so a key of more than hot_rows rows is dealt into
+    parts by a hash of spread_by, and each part meets a copy of the summary. The keys
+    dealt this way number at most rows / hot_rows and are broadcast. Reads df three
+    times; rows with a NULL key get NULLs.
+    """
+    summary = df.groupBy(*keys).agg(*aggregates, F.count(F.lit(1)).alias("_rows"))
+    parts = F.ceil(F.col("_rows") / hot_rows).cast("int")
+    hot = summary.where(F.col("_rows") > hot_rows).select(*keys, parts.alias("_parts"))
+    copies = summary.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_rows")
+    part = F.coalesce(F.pmod(F.xxhash64(spread_by), "_parts").cast("int"), F.lit(0))
+    dealt = df.join(F.broadcast(hot), list(keys), "left").withColumn("_part", part).drop("_parts")
+    return dealt.join(copies, [*keys, "_part"], "left").drop("_part")

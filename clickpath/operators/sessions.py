@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from clickpath.config import EVENT_SCAN_BUCKET_MICROS, HOT_KEY_ROWS, SESSION_ID_TOLERANCE_SECONDS
 from clickpath.functions import epoch_seconds
-from clickpath.operators.scans import min_at_or_after
+from clickpath.operators.scans import min_at_or_after, with_key_summary
+from clickpath.runtime import materialize
 
 DEVICE = "user_pseudo_id"
 NUMBER = "session_number"
@@ -42,19 +43,18 @@ def with_next_session_id(
     (event_timestamp, id) among id-holding events of the same device and
     event_date at or after this one (ties included); NULL when none.
 
-    Events with an id bypass the scan. It takes only those without, and narrow
-    donor rows of the device-days that have such events."""
+    Events with an id bypass the scan. The moments of the device-days that have
+    events without one are stored once, as narrow rows; the scan reads only these,
+    and its answers are joined back by device, day and moment."""
     own = F.col("ep_ga_session_id")
     device_day = [DEVICE, "event_date"]
     lacking = events.where(own.isNull())
-    donors = events.where(own.isNotNull()).select(*device_day, "event_timestamp", own)
-    donors = donors.join(lacking.select(*device_day).distinct(), device_day, "left_semi")
+    moments = events.select(*device_day, "event_timestamp", own)
+    moments = materialize(moments.join(lacking.select(*device_day).distinct(), device_day, "left_semi").distinct())
     candidate = F.when(own.isNotNull(), F.struct(F.col("event_timestamp").alias("ts"), own.alias("id")))
-    scanned = min_at_or_after(
-        lacking.unionByName(donors, allowMissingColumns=True),
-        device_day, "event_timestamp", candidate, "_next", bucket_micros, hot_rows,
-    )
-    repaired = scanned.where(own.isNull()).withColumn("next_session_id", F.col("_next")["id"]).drop("_next")
+    scanned = min_at_or_after(moments, device_day, "event_timestamp", candidate, "_next", bucket_micros, hot_rows)
+    found = scanned.where(own.isNull()).select(*device_day, "event_timestamp", F.col("_next")["id"].alias("next_session_id"))
+    repaired = lacking.join(found, [*device_day, "event_timestamp"], "left")
     return events.where(own.isNotNull()).withColumn("next_session_id", own).unionByName(repaired)
 
 
@@ -197,11 +197,9 @@ def session_table(keyed: DataFrame, aggregates: list[Column]) -> DataFrame:
     return _with_session_id(keyed.groupBy(*SESSION_KEY).agg(*aggregates))
 
 
-def stitch_user_id(keyed: DataFrame) -> DataFrame:
-    """Every event gets its session's first logged-in user id.
+def stitch_user_id(keyed: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every event gets its session's first logged-in user id; reads keyed three times.
 
-    The user is reduced per session (combined map-side), then joined back on
-    the session key; AQE splits a hot session's event partitions in the join.
-    """
-    users = keyed.groupBy(*SESSION_KEY).agg(_first_by_time(F.col("user_id")).alias("session_user_id"))
-    return keyed.join(users, list(SESSION_KEY), "left")
+    A session of more than hot_rows events is spread over several tasks."""
+    user = _first_by_time(F.col("user_id")).alias("session_user_id")
+    return with_key_summary(keyed, SESSION_KEY, [user], "event_timestamp", hot_rows)

@@ -216,7 +216,8 @@ def assign_session_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stitch_user_id(spark: SparkSession, root: str) -> DataFrame:
-    keyed = device_events(spark, root, platform=None)
+    columns = ("event_timestamp", "user_pseudo_id", "event_name", "user_id", "session_number", "session_id")
+    keyed = materialize(device_events(spark, root, platform=None).select(*columns))
     return sessions.stitch_user_id(keyed).select(
         "event_timestamp", "user_pseudo_id", "event_name", "session_id", "session_user_id"
     )

@@ -151,17 +151,19 @@ def data_driven_credit(flat: DataFrame, cfg: ReportConfig) -> DataFrame:
 def funnel_progress(keyed: DataFrame) -> DataFrame:
     """When each session reached each funnel step; NULL where it did not.
 
-    A step counts from the moment the step before was reached. The event times
-    are reduced step by step, so no session's events are gathered in one row.
+    A step counts from the moment the step before was reached. The funnel's events
+    are stored once, as narrow rows, and reduced step by step, so no session's
+    events are gathered in one row.
     """
     names = list(FUNNEL.items())
-    events = keyed.where(F.col("event_name").isin(*FUNNEL.values()))
+    steps = keyed.where(F.col("event_name").isin(*FUNNEL.values()))
+    events = materialize(steps.select(*SESSION_KEY, "event_name", "event_timestamp").distinct())
     moment = F.col("event_timestamp")
     (before, opening), later = names[0], names[1:]
     progress = events.where(F.col("event_name") == opening).groupBy(*SESSION_KEY).agg(F.min(moment).alias(before))
     reached = [before]
     for step, name in later:
-        times = events.where(F.col("event_name") == name).select(*SESSION_KEY, moment).distinct()
+        times = events.where(F.col("event_name") == name).select(*SESSION_KEY, moment)
         progress = (
             progress.join(times, list(SESSION_KEY), "left")
             .groupBy(*SESSION_KEY, *reached)

@@ -37,7 +37,7 @@ from clickpath.operators.sessions import (
 from clickpath.operators.touches import with_event_channels
 
 #: Device buckets per event date; more buckets reread less for a small upload, but make more files.
-BUCKETS = 8
+BUCKETS = 4
 #: Batch number of the events that were there before the stream.
 HISTORY = -1
 

@@ -145,3 +145,19 @@ def test_hot_device_next_id_with_narrow_slices(spark):
                  if o.user_pseudo_id == row.user_pseudo_id and o.ep_ga_session_id is not None
                  and o.event_timestamp >= row.event_timestamp]
         assert (tuple(row.nxt) if row.nxt else None) == (min(later) if later else None)
+
+
+def test_session_with_most_events_is_spread(spark):
+    rows = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, concat('d', id % 50), 'bot') as user_pseudo_id", "7L as session_number", "id as event_timestamp",
+        "if(id = 4 or id > 100, concat('u', id), null) as user_id")
+    stitched = sessions.stitch_user_id(rows, hot_rows=500)
+    assert stitched.count() == 9000
+    assert [r.session_user_id for r in stitched.where("user_pseudo_id = 'bot'").select("session_user_id").distinct().collect()] == ["u4"]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks = sessions.stitch_user_id(rows, hot_rows=500).where("user_pseudo_id = 'bot'").selectExpr("spark_partition_id() as task")
+    sizes = [r["count"] for r in tasks.groupBy("task").count().collect()]
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 4 and max(sizes) < 3000
