@@ -22,10 +22,10 @@ from clickpath.config import (
     daily_preset,
     range_preset,
 )
-from clickpath.operators import audits, cohorts, credit, metrics, normalize, sessions, touches
+from clickpath.operators import audits, cohorts, credit, metrics, normalize, robots, sessions, touches
 from clickpath.streaming import intraday
 from clickpath.streaming.sessions import SessionStore, keep_sessions
-from clickpath.plans import campaigns, daily, journeys, reconciliation, reports
+from clickpath.plans import campaigns, daily, journeys, monitoring, propensity, reconciliation, reports, sequences
 from clickpath.runtime import materialize, new_run_dir, tune_session
 from clickpath.schemas import FLAT_SUMMARY_COLUMNS
 from clickpath.sources import export, flat_table
@@ -520,6 +520,37 @@ def acquisition_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.acquisition_cohorts(flat_events(spark, root))
 
 
+def time_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.time_to_purchase(flat_events(spark, root))
+
+
+def frequent_touch_sequences(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    return sequences.frequent_touch_sequences(flat_events(spark, root), range_preset(start, end))
+
+
+def purchase_propensity(spark: SparkSession, root: str, today="2025-12-17") -> DataFrame:
+    """Scores as of today; how well they did in the two weeks after is stored beside them, in quality."""
+    flat, run = flat_events(spark, root), new_run_dir(spark, "purchase_propensity")
+    propensity.purchase_propensity(flat, today).write.parquet(f"{run}/scores")
+    scores = spark.read.parquet(f"{run}/scores")
+    propensity.ranking_quality(scores, propensity.buyers(flat, today)).write.parquet(f"{run}/quality")
+    return scores
+
+
+def robot_devices(spark: SparkSession, root: str) -> DataFrame:
+    return robots.robot_devices(flat_events(spark, root))
+
+
+def channel_alarms(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    return monitoring.channel_alarms(flat_events(spark, root), range_preset("2025-10-01", end), start, end)
+
+
+def channel_reach(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    target = f"{new_run_dir(spark, 'channel_reach')}/devices"
+    monitoring.store_reach(flat_events(spark, root), range_preset("2025-11-01", end), target)
+    return monitoring.channel_reach(monitoring.read_reach(spark, target), start, end)
+
+
 def revenue_reconciliation(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
     return reconciliation.revenue_reconciliation(flat_events(spark, root), range_preset(start, end))
 
