@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.operators.scans import join_spread
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -44,6 +46,10 @@ WEB_TOKEN = SecretRule(
 )
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY, WEB_TOKEN)
 
+#: A content in more than one row of MOST_SPREAD, and in LEAST_COPIES at least, is joined in parts.
+MOST_SPREAD = 500
+LEAST_COPIES = 1000
+
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 LEDGER = f"blob string, rules string, findings {FINDINGS}"
 
@@ -104,7 +110,8 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = R
     )
     found = findings.where(F.size("findings") > 0)
     nothing = F.array().cast(FINDINGS)
-    return blobs.select("doc_id", "blob").join(found, "blob", "left").select(
+    copies = max(LEAST_COPIES, docs.count() // MOST_SPREAD)
+    return join_spread(blobs.select("doc_id", "blob"), found, ["blob"], "doc_id", copies).select(
         "doc_id", "blob", F.coalesce("findings", nothing).alias("findings")
     )
 
