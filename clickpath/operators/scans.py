@@ -102,18 +102,28 @@ def max_before(
 
 
 def with_key_summary(df: DataFrame, keys, aggregates: list[Column], spread_by: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Every row with the aggregates over all rows of its keys.
+    """Every row with the aggregates over all rows of its keys; reads df three times. See join_spread."""
+    summary = df.groupBy(*keys).agg(*aggregates, F.count(F.lit(1)).alias("_rows"))
+    return _join_in_parts(df, summary, keys, spread_by, hot_rows)
+
+
+def join_spread(df: DataFrame, small: DataFrame, keys, spread_by: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Left join of df with a table that has one row per key, for keys of any size.
 
-    The aggregates are joined back. Adaptive execution doesn't split such a join, as
-    one side is grouped by its keys, so a key of more than hot_rows rows is dealt into
-    parts by a hash of spread_by, and each part meets a copy of the summary. The keys
-    dealt this way number at most rows / hot_rows and are broadcast. Reads df three
-    times; rows with a NULL key get NULLs.
+    Adaptive execution doesn't split a join with a table grouped by the join's keys. So
+    a key of more than hot_rows rows is dealt into parts by a hash of spread_by, and each
+    part meets a copy of the key's row. The keys dealt this way number at most
+    rows / hot_rows and are broadcast. Reads df three times; rows with a NULL key find
+    nothing.
     """
-    summary = df.groupBy(*keys).agg(*aggregates, F.count(F.lit(1)).alias("_rows"))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return _join_in_parts(df, small.join(sizes, list(keys)), keys, spread_by, hot_rows)
+
+
+def _join_in_parts(df: DataFrame, sized: DataFrame, keys, spread_by: str, hot_rows: int) -> DataFrame:
     parts = F.ceil(F.col("_rows") / hot_rows).cast("int")
-    hot = summary.where(F.col("_rows") > hot_rows).select(*keys, parts.alias("_parts"))
-    copies = summary.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_rows")
+    hot = sized.where(F.col("_rows") > hot_rows).select(*keys, parts.alias("_parts"))
+    copies = sized.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_rows")
     part = F.coalesce(F.pmod(F.xxhash64(spread_by), "_parts").cast("int"), F.lit(0))
     dealt = df.join(F.broadcast(hot), list(keys), "left").withColumn("_part", part).drop("_parts")
     return dealt.join(copies, [*keys, "_part"], "left").drop("_part")

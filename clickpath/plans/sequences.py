@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickpath.config import PURCHASE_EVENT, ReportConfig
 from clickpath.operators.credit import LAST, START
+from clickpath.operators.scans import with_key_summary
 from clickpath.operators.sessions import DEVICE, NUMBER
 from clickpath.plans.journeys import PATH_SEPARATOR
 from clickpath.plans.reports import history_events, keyed_events, session_rows
@@ -37,11 +38,12 @@ def mine_sequences(touches: DataFrame, support: float = SUPPORT, least: int = LE
     needed = max(least, math.ceil(support * devices - 1e-9))
 
     def frequent(found: DataFrame) -> DataFrame:
-        counts = found.groupBy("sequence").agg(F.count(F.lit(1)).alias("_devices")).where(F.col("_devices") >= needed)
-        return materialize(found.join(counts.select("sequence"), "sequence", "left_semi"))
+        # a short sequence may be had by most devices
+        counted = with_key_summary(materialize(found), ["sequence"], [F.count(F.lit(1)).alias("had_by")], "device")
+        return materialize(counted.where(F.col("had_by") >= needed).select("sequence", "device", "touch"))
 
     first = touches.groupBy("device", F.array("channel").alias("sequence")).agg(F.min("touch").alias("touch"))
-    grown = frequent(first.select("sequence", "device", "touch"))
+    grown = frequent(first)
     # a channel that is rare by itself can't be part of a frequent sequence
     channels = grown.select(F.col("sequence")[0].alias("channel")).distinct()
     later = materialize(touches.join(channels, "channel", "left_semi").select("device", "channel", F.col("touch").alias("next")))
@@ -49,7 +51,7 @@ def mine_sequences(touches: DataFrame, support: float = SUPPORT, least: int = LE
     while grown.take(1):
         longer = grown.join(later, "device").where(F.col("next") > F.col("touch"))
         longer = longer.groupBy("device", F.array_append("sequence", F.col("channel")).alias("sequence")).agg(F.min("next").alias("touch"))
-        grown = frequent(longer.select("sequence", "device", "touch"))
+        grown = frequent(longer)
         found = found.union(grown)
     return found
 

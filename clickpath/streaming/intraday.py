@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clickpath.config import PURCHASE_EVENT
+from clickpath.config import PURCHASE_EVENT, as_date
 from clickpath.functions import parse_export_date
 from clickpath.operators.normalize import normalize_events
 from clickpath.plans.daily import write_report_days
@@ -80,9 +80,9 @@ def dedupe_intraday(stream: DataFrame, sink: str, checkpoint: str, available_now
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first, last = batch.agg(F.min("event_date"), F.max("event_date")).first()
+        days = [row.event_date for row in batch.select("event_date").distinct().collect()]
         stored = read_stored(spark, sink, stored_schema).where(
-            (F.col("batch_id") != batch_id) & F.col("event_date").between(first, last)
+            (F.col("batch_id") != batch_id) & F.col("event_date").isin(days)
         )
         earlier = stored.select(*columns).toDF(*[f"stored_{name}" for name in columns])
         same = reduce(and_, [batch[name].eqNullSafe(earlier[f"stored_{name}"]) for name in columns])
@@ -104,17 +104,23 @@ def _batch_partials(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows by day and batch, so that readers of a day skip all others."""
     df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(path)
+    ).partitionBy("event_date", "batch_id").parquet(path)
 
 
-def intraday_totals_table(spark: SparkSession, out: str) -> DataFrame:
-    """Running totals from the per-batch partials stored so far."""
-    sums = read_stored(spark, f"{out}/sums", SUMS_SCHEMA).groupBy("event_date", "platform").agg(
+def intraday_totals_table(spark: SparkSession, out: str, since=None) -> DataFrame:
+    """Running totals from the per-batch partials stored so far, of all days or of those from `since` on."""
+
+    def partials(name: str, schema: str) -> DataFrame:
+        rows = read_stored(spark, f"{out}/{name}", schema)
+        return rows if since is None else rows.where(F.col("event_date") >= F.lit(as_date(since)))
+
+    sums = partials("sums", SUMS_SCHEMA).groupBy("event_date", "platform").agg(
         F.sum("events").alias("events"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     )
-    devices = read_stored(spark, f"{out}/devices", DEVICES_SCHEMA).groupBy("event_date", "platform").agg(
+    devices = partials("devices", DEVICES_SCHEMA).groupBy("event_date", "platform").agg(
         F.count_distinct("user_pseudo_id").alias("devices")
     )
     same_group = (sums["event_date"] == devices["event_date"]) & sums["platform"].eqNullSafe(devices["platform"])
