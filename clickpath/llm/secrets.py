@@ -100,8 +100,9 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...] = R
 
     text = F.coalesce("text", F.lit(""))
     blobs = docs.select("doc_id", F.sha2(text, 256).alias("blob"), text.alias("text"))
-    known = read_ledger(spark, ledger).where(F.col("rules") == version).select("blob")
-    unseen = blobs.select("blob", "text").join(known, "blob", "left_anti").dropDuplicates(["blob"])
+    known = read_ledger(spark, ledger).where(F.col("rules") == version).select("blob", F.lit(True).alias("known"))
+    # one copy of each text leaves a task; an anti join would be moved below this step and shuffle them all
+    unseen = blobs.select("blob", "text").dropDuplicates(["blob"]).join(known, "blob", "left").where("known is null")
     scanned = unseen.select("blob", F.lit(version).alias("rules"), scan("text").alias("findings"))
     scanned.write.mode("append").parquet(ledger)
 
