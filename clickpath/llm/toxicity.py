@@ -28,17 +28,15 @@ SAMPLE_PER_LABEL = 6000
 TERM_BITS = 24
 #: Word beginnings of these lengths are terms, so inflected and compound forms count together.
 BEGINNINGS = (4, 5, 6, 7, 8)
-#: The strongest terms have a weight, and so has every other term of at least CLEAR strength,
-#: which chance gives to about one term in two million.
-TERMS = 1024
-CLEAR = 25.0
+#: Every term of at least this strength has a weight; chance gives it to about one term in 16,000.
+CLEAR = 16.0
 #: The least number of sampled texts that have a term with a weight.
-LEAST_TEXTS = 5
+LEAST_TEXTS = 2
 FACTORS = 8
-EPOCHS = 12
-BATCH = 32
-STEP = 0.05
-DECAY = 1e-4
+EPOCHS = 6
+BATCH = 128
+STEP = 0.02
+DECAY = 1e-3
 THRESHOLD = 0.7
 
 WORDS = re.compile(r"[^\W_]+")
@@ -79,19 +77,16 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def choose_terms(rows: DataFrame, terms: int = TERMS) -> np.ndarray:
-    """The terms whose share of rows (toxic, terms) differs most between the labels, by the chi-square statistic.
+def choose_terms(rows: DataFrame, clear: float = CLEAR) -> np.ndarray:
+    """The terms whose share of rows (toxic, terms) clearly differs between the labels, by the chi-square statistic.
 
-    These are the `terms` strongest and all others that clearly differ, so their number grows with the insults known.
+    Their number has no limit of its own: it grows with the insults that the labels show.
     """
     share = F.lit(rows.agg(F.avg("toxic")).first()[0])
     found = rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = found.agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic")).where(F.col("texts") >= LEAST_TEXTS)
     strength = F.pow(F.col("toxic") - F.col("texts") * share, 2) / (F.col("texts") * share * (1 - share))
-    differing = materialize(counts.select("term", strength.alias("strength")).where("strength > 0"))
-    strongest = differing.orderBy(F.desc("strength"), "term").limit(terms)
-    chosen = strongest.union(differing.where(F.col("strength") >= CLEAR))
-    return np.array(sorted({r.term for r in chosen.collect()}), np.int32)
+    return np.array(sorted(r.term for r in counts.where(strength >= clear).select("term").collect()), np.int32)
 
 
 def fit(terms: np.ndarray, positions: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
