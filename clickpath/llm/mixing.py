@@ -24,7 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_EPOCHS = 2
-
+#: Quality weights count between these; only their ratios matter.
+LEAST_WEIGHT, MOST_WEIGHT = 1e-9, 1e9
 
 SYMBOLS = "#$%&*+<>=@^_{}|~\\"
 QUALITY_WORDS = 50
@@ -75,11 +76,13 @@ def source_targets(
 def draw(docs: DataFrame, quality: Column | None = None, seed: int = 42) -> DataFrame:
     """Rows (doc, source, size, key): the whole row as a struct, its words and its sampling key.
 
-    quality is a column of docs, a relative weight of 1 or more (NULL, NaN and
-    less count as 1); by default text_quality.
+    quality is a column of docs, a relative weight of any positive scale; by
+    default text_quality. Documents with a weight of NULL, NaN, zero or less
+    come after all others, in random order.
     """
     quality = text_quality() if quality is None else quality.cast("double")
-    weight = F.when(F.isnan(quality) | (quality < 1), 1.0).otherwise(F.coalesce(quality, F.lit(1.0)))
+    known = F.nanvl(quality, F.lit(0.0))
+    weight = F.least(F.greatest(known, F.lit(LEAST_WEIGHT)), F.lit(MOST_WEIGHT))
     bits = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.col("text"), F.lit(seed)), 11)
     uniform = (bits + 0.5) / F.lit(float(2**53))
     return docs.select(
@@ -169,8 +172,8 @@ def mix_documents(docs: DataFrame, quality: Column | None = None, seed: int = 42
 
 
 def _range() -> Column:
-    """exp(-key) is uniform for weight 1, so equal steps of it hold like numbers of documents."""
-    return F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges")).cast("long")
+    """Equal steps of log(key): whatever the weights, a step of 1 / ranges holds at most 0.37 / ranges of the documents."""
+    return F.floor(F.log(F.greatest("key", F.lit(1e-300))) * F.col("ranges")).cast("long")
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
