@@ -25,7 +25,17 @@ from clickpath.config import (
 from clickpath.operators import audits, cohorts, credit, metrics, normalize, robots, sessions, touches
 from clickpath.streaming import intraday
 from clickpath.streaming.sessions import SessionStore, keep_sessions
-from clickpath.plans import campaigns, daily, journeys, monitoring, propensity, reconciliation, reports, sequences
+from clickpath.plans import (
+    campaigns,
+    daily,
+    journeys,
+    monitoring,
+    propensity,
+    reconciliation,
+    reports,
+    restatement,
+    sequences,
+)
 from clickpath.runtime import materialize, new_run_dir, tune_session
 from clickpath.schemas import FLAT_SUMMARY_COLUMNS
 from clickpath.sources import export, flat_table
@@ -561,6 +571,17 @@ def report_restatement(spark: SparkSession, root: str, start="2025-12-22", end="
     return reconciliation.report_restatement(flat_events(spark, root), normalize.normalize_events(shards), start, end)
 
 
+def restated_daily_reports(spark: SparkSession, root: str, start="2025-12-18", end="2025-12-31") -> DataFrame:
+    """Daily reports published from events_treated, brought up to date with the daily shards of ga_events."""
+    run = new_run_dir(spark, "restated_daily_reports")
+    flat, report = f"{run}/flat", f"{run}/report"
+    flat_table.write_flat_events(flat_events(spark, root), flat)
+    daily.backfill_daily_reports(spark, flat_table.read_flat_events(spark, flat), report, start, end)
+    shards = export.select_daily_shards(raw_daily(spark, root), "00000000", "99999999")
+    restatement.refresh_and_restate(spark, normalize.normalize_events(shards), flat, report, start, end)
+    return daily.read_report(spark, report)
+
+
 # Streaming over the intraday export
 
 
