@@ -15,8 +15,9 @@ from __future__ import annotations
 import base64
 import codecs
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -163,13 +164,21 @@ def transducer(rank_file: bytes) -> Transducer:
     return Transducer(rank_file)
 
 
+def each_once(compute: Callable, values: Iterable) -> list:
+    """compute for every value; equal neighbours, such as a document's copies in a mix, share one result."""
+    results = []
+    for value, copies in groupby(values):
+        results += [compute(value)] * sum(1 for _ in copies)
+    return results
+
+
 def encode_column(text: str, rank_file: bytes) -> Column:
     """Token ids (array<int>) of a text column. NULL and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         machine = transducer(rank_file)
-        ids = [np.array(machine.encode(t.as_py() or ""), np.int32) for t in texts]
+        ids = each_once(lambda t: np.array(machine.encode(t), np.int32), (t.as_py() or "" for t in texts))
         return pa.array(ids, pa.list_(pa.int32()))
 
     return encode(text)
@@ -181,7 +190,11 @@ def decode_column(ids: str, rank_file: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         machine = transducer(rank_file)
-        texts = ["".join(machine.decode(r.values.to_numpy().tolist())) if r.is_valid else None for r in rows]
-        return pa.array(texts, pa.string())
+
+        def text_of(packed: bytes | None) -> str | None:
+            return None if packed is None else "".join(machine.decode(np.frombuffer(packed, np.int32).tolist()))
+
+        packed = (r.values.to_numpy().astype(np.int32).tobytes() if r.is_valid else None for r in rows)
+        return pa.array(each_once(text_of, packed), pa.string())
 
     return decode(ids)

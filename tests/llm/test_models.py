@@ -109,6 +109,12 @@ def test_tokens_equal_the_library(spark):
             assert row.ids == library.encode_ordinary(text)
 
 
+def test_equal_neighbours_are_computed_once():
+    asked = []
+    assert byte_pairs.each_once(lambda v: asked.append(v) or v, [1, 1, 2, None, None, 1]) == [1, 1, 2, None, None, 1]
+    assert asked == [1, 2, None, 1]
+
+
 def test_toxicity_learns_terms_and_pairs(spark):
     # made-up insults; "zorp" is only an insult beside "blen"
     rng = np.random.default_rng(4)
