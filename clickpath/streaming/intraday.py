@@ -32,14 +32,9 @@ SUMS_SCHEMA = "event_date date, platform string, events long, purchases long, re
 DEVICES_SCHEMA = "event_date date, platform string, user_pseudo_id string, batch_id long"
 
 
-def read_intraday_stream(
-    spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """The intraday export folder as a stream of raw rows; file_pattern keeps
-    only matching file names (a glob), for folders holding other tables."""
+def read_intraday_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The intraday export as a stream of raw rows. folder may be a glob, which may also match single files."""
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

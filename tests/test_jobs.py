@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rows import micros, param, raw_event, raw_frame
 
 from clickpath.operators.normalize import normalize_events
-from clickpath.plans import daily
+from clickpath.plans import catalog, daily
 from clickpath.sources import flat_table
 from clickpath.streaming import intraday
 
@@ -272,3 +272,17 @@ def test_streamed_report_leaves_final_days_to_the_history(spark, scratch):
         str(scratch / "flat"), str(scratch / "report"), str(scratch / "ck"))
     report = daily.read_report(spark, str(scratch / "report"))
     assert report.agg(F.sum("total_revenue")).first()[0] == 10.0
+
+
+@pytest.mark.parametrize("files", ["folder", "file"])
+def test_streams_read_an_export_of_one_or_several_files(spark, scratch, files):
+    rows = [raw_event(user_pseudo_id=f"d{i % 3}") for i in range(8)]
+    table = scratch / "ga_events_intraday.parquet"
+    if files == "folder":
+        raw_frame(spark, rows).repartition(4).write.parquet(str(table))
+    else:
+        raw_frame(spark, rows).coalesce(1).write.parquet(str(scratch / "parts"))
+        table.write_bytes(next((scratch / "parts").glob("*.parquet")).read_bytes())
+    assert catalog.stream_dedupe_intraday(spark, str(scratch)).count() == 3
+    assert catalog.stream_normalize_intraday(spark, str(scratch)).count() == 8
+    assert catalog.stream_intraday_totals(spark, str(scratch)).first().events == 8
