@@ -286,3 +286,12 @@ def test_streams_read_an_export_of_one_or_several_files(spark, scratch, files):
     assert catalog.stream_dedupe_intraday(spark, str(scratch)).count() == 3
     assert catalog.stream_normalize_intraday(spark, str(scratch)).count() == 8
     assert catalog.stream_intraday_totals(spark, str(scratch)).first().events == 8
+
+
+def test_streamed_report_reads_an_export_of_several_files(spark, scratch):
+    visit = [raw_event(user_pseudo_id=f"d{i}", event_params=[param("ga_session_id", integer=1765368000)]) for i in range(4)]
+    raw_frame(spark, visit).repartition(4).write.parquet(str(scratch / "ga_events_intraday.parquet"))
+    earlier = raw_frame(spark, [raw_event(event_date="20251209", event_timestamp=micros("2025-12-09T12:00:00"))])
+    normalize_events(earlier).write.parquet(str(scratch / "events_treated.parquet"))
+    report = catalog.stream_session_attribution(spark, str(scratch))
+    assert [(r.event_date, r.sessions) for r in report.collect()] == [(dt.date(2025, 12, 10), 4)]
