@@ -36,9 +36,10 @@ def search_cells(k: int):
         q = queries.astype(np.float64)
         middle = q @ (low + width / 2) + 0.0
         slack = np.abs(q) @ (width / 2) * (1 + 1e-9) + 1e-3
+        places = cells.astype(np.float64)
         found = [[], [], []]
         for at in range(len(queries)):
-            upper = cells @ (q[at] * width) + middle[at] + slack[at]
+            upper = places @ (q[at] * width) + middle[at] + slack[at]
             upper[ids == query_ids[at]] = -np.inf
             # the k-th best lower bound rules out most vectors before any is read
             certain = min(k, int(np.count_nonzero(ids != query_ids[at])))

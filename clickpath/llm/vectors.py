@@ -69,7 +69,8 @@ def search_blocks(
                 columns = [pa.array(query_ids[at]), pa.array(found), pa.array(scores)]
                 yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
-    pairs = against.join(asked, ["dims", "asked", "block"]).select("dims", "ids", "vectors", "query_ids", "queries")
+    # few queries look small enough to broadcast, but their copies for all blocks are not
+    pairs = against.join(asked.hint("merge"), ["dims", "asked", "block"]).select("dims", "ids", "vectors", "query_ids", "queries")
     answers = pairs.mapInArrow(answer, f"query_id long, vec_id long, score {score}")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return answers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

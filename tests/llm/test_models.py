@@ -49,6 +49,18 @@ def test_exact_search_returns_few_candidates_from_many_blocks(spark):
         assert ranked[query] == scores[:20]
 
 
+def test_queries_are_not_broadcast_with_their_copies(vectors, capsys):
+    table, _ = vectors
+    few = F.col("vec_id") % 100 == 0
+    found = vectors_module.search_blocks(
+        vectors_module.usable_vectors(table), few, 10, exact_search.search_cells(10), "long", 20)
+    assert found.count() > 0
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_approximate_search_recall(vectors):
     table, known = vectors
     ids = np.array(sorted(known))
