@@ -6,26 +6,35 @@ measures of style, none of which depends on the language. Labels 1 and 0 give th
 pairs. Scores alone have no natural zero, so the line between good and bad is drawn
 at a quantile: as many of the labelled documents fall below it as are labelled 0.
 
-The weights are learned on the driver from a bounded sample of labelled documents;
-Spark measures the texts and counts the labels. All documents are then scored where
-they lie.
+All labelled documents are learned from. Spark measures their texts and deals the
+measures into blocks, each with documents of both labels. Every step of the fit adds up
+what the blocks' pairs say, so only sums reach the driver. All documents are then scored
+where they lie.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import eq
+from functools import reduce
+from operator import add, eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents of each label that the model learns from, at most.
-SAMPLE_PER_LABEL = 6000
+from clickpath.runtime import materialize
+
+#: Labelled documents in a block, about.
+ROWS_PER_BLOCK = 8192
+#: Documents of each label in a block, about, at least; a rare label is copied to several blocks for that.
+LEAST_PER_LABEL = 64
 #: Documents of the other label that each of them is compared with.
 OPPONENTS = 8
+#: Parts that the range of scores is cut into to find a quantile.
+BINS = 1024
 #: Pull of the weights towards zero, for each pair.
 RIDGE = 1e-3
 #: The score at the line between good and bad.
@@ -66,59 +75,104 @@ class PreferenceModel:
         return 1 / (1 + np.exp(-np.clip(found + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def fit_preferences(good: np.ndarray, bad: np.ndarray, seed: int = 1) -> np.ndarray:
-    """Weights that make the rows of good score above the rows of bad, by Newton's method on the logistic loss."""
+def deal_blocks(measured: DataFrame, n_good: int, n_bad: int, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """(block, good, bad): the measures of all documents, one after another, by label; each block has both labels.
+
+    Documents of a label are dealt into as many groups as leave enough in each, and every
+    block takes one group of each label in turn.
+    """
+    blocks = -(-(n_good + n_bad) // rows_per_block)
+    groups = [F.lit(max(1, min(blocks, n // LEAST_PER_LABEL))).cast("long") for n in (n_good, n_bad)]
+    step = F.when(F.col("quality") == 1, groups[0]).otherwise(groups[1])
+    block = F.explode(F.sequence(F.pmod(F.xxhash64("doc_id"), step), F.lit(blocks - 1).cast("long"), step))
+    rows = F.sort_array(F.collect_list(F.struct("doc_id", "quality", "measures"))).alias("rows")
+    packed = measured.select("*", block.alias("block")).groupBy("block").agg(rows)
+    of = lambda label: F.flatten(F.filter("rows", lambda r: r["quality"] == label)["measures"])
+    return packed.select("block", of(1).alias("good"), of(0).alias("bad"))
+
+
+def pairs_of(good: np.ndarray, bad: np.ndarray, seed: int) -> np.ndarray:
+    """Better minus worse, for each document and its opponents."""
     rng = np.random.default_rng(seed)
-    deviation = np.concatenate((good, bad)).std(axis=0)
-    scale = np.where(deviation > 0, deviation, 1.0)
     better = np.concatenate((np.repeat(good, OPPONENTS, axis=0), good[rng.integers(0, len(good), OPPONENTS * len(bad))]))
     worse = np.concatenate((bad[rng.integers(0, len(bad), OPPONENTS * len(good))], np.repeat(bad, OPPONENTS, axis=0)))
-    pairs = (better - worse) / scale
-    weights = np.zeros(pairs.shape[1])
+    return better - worse
+
+
+def fit_preferences(blocks: DataFrame, scale: np.ndarray) -> np.ndarray:
+    """Weights that make good documents score above bad ones, by Newton's method on the logistic loss of all pairs."""
+    n = len(scale)
+    weights = np.zeros(n)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((n + 2, n))
+        for batch in batches:
+            for i in range(len(batch)):
+                good, bad = (batch[c][i].values.to_numpy().reshape(-1, n) for c in ("good", "bad"))
+                pairs = pairs_of(good, bad, batch["block"][i].as_py() + 1) / scale
+                lost = 1 / (1 + np.exp(np.clip(pairs @ weights, -30, 30)))
+                total[:n] += (pairs * (lost * (1 - lost))[:, None]).T @ pairs
+                total[n] += pairs.T @ lost
+                total[n + 1] += len(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["total"])
+
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(pairs @ weights, -30, 30)))
-        slope = pairs.T @ lost / len(pairs) - RIDGE * weights
-        curve = (pairs * (lost * (1 - lost))[:, None]).T @ pairs / len(pairs) + RIDGE * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curve, slope)
+        tasks = blocks.mapInArrow(summed, "total array<double>").toArrow()["total"].to_pylist()
+        total = np.sum(tasks, axis=0).reshape(n + 2, n)
+        curve, slope = total[:n] / total[n + 1] + RIDGE * np.eye(n), total[n] / total[n + 1] - RIDGE * weights
+        change = np.linalg.solve(curve, slope)
+        weights = weights + change
+        if np.abs(change).max() < 1e-9:
+            break
     return weights / scale
 
 
-def quantile_line(good: np.ndarray, bad: np.ndarray, n_good: int, n_bad: int) -> float:
-    """The value below which n_bad of all n_good + n_bad documents lie, of which good and bad are the sampled values."""
-    values = np.concatenate((good, bad))
-    each = np.repeat([n_good / len(good), n_bad / len(bad)], [len(good), len(bad)])
-    order = np.argsort(values)
-    values, below = values[order], np.cumsum(each[order])
-    at = min(int(np.searchsorted(below, n_bad - 1e-6)), len(values) - 2)
-    return float(values[at] + values[at + 1]) / 2
+def quantile_line(values: DataFrame, below: int) -> float:
+    """The middle between the `below` lowest numbers of the column `value` and the others, of which there is at least one.
 
-
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> PreferenceModel:
-    """Learn from docs (doc_id, text) and labels (doc_id, quality 0 or 1).
-
-    Of each label the first `sample` ids by hash are used. NULL ids and labels are
-    skipped. An id with both labels counts as bad. With one label only every text
-    scores its share, 0 or 1; without labels, 1.
+    Each pass counts the numbers in parts of the range and goes on with the part where the line is.
+    """
+    value = F.col("value")
+    low, high = values.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        part = F.least(F.floor((value - low) / (high - low) * BINS), F.lit(BINS - 1))
+        counted = values.where(value.between(low, high)).groupBy(part.alias("part")).agg(
+            F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        parts = sorted(counted.collect())
+        at = 0
+        while below > parts[at].n:
+            below -= parts[at].n
+            at += 1
+        if below == parts[at].n:
+            return (parts[at].high + parts[at + 1].low) / 2
+        low, high = parts[at].low, parts[at].high
+    return low
+
+
+def train(docs: DataFrame, labels: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> PreferenceModel:
+    """Learn from all docs (doc_id, text) that labels (doc_id, quality 0 or 1) mark.
+
+    NULL ids and labels are skipped. An id with both labels counts as bad. With one
+    label only every text scores its share, 0 or 1; without labels, 1.
     """
     marked = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    order = (F.xxhash64("doc_id"), F.col("doc_id"))
-    parts = [marked.where(F.col("quality") == label).orderBy(*order).limit(sample) for label in (0, 1)]
 
     @F.arrow_udf("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
         return pa.array([measures(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    # the ids and labels of 2 * sample texts: a bounded table
-    chosen = docs.select("doc_id", "text").join(F.broadcast(parts[0].union(parts[1])), "doc_id")
-    rows = chosen.select("doc_id", "quality", measured("text").alias("measures")).toArrow().sort_by("doc_id")
-    values = np.array(rows["measures"].to_pylist()).reshape(-1, MEASURES)
-    is_good = rows["quality"].to_numpy() == 1
-    good, bad = values[is_good], values[~is_good]
-    if not len(good) or not len(bad):
-        return PreferenceModel(np.zeros(MEASURES), 60.0 if len(bad) else -60.0)
-    weights = fit_preferences(good, bad)
-    sizes = {r.quality: r["count"] for r in marked.groupBy("quality").count().collect()}
-    return PreferenceModel(weights, quantile_line(good @ weights, bad @ weights, sizes[1], sizes[0]))
+    # texts are measured before the join, so that it never moves them
+    short = docs.select("doc_id", measured("text").alias("measures"))
+    rows = materialize(short.join(marked.where("quality in (0, 1)"), "doc_id"))
+    each = [F.col("measures")[i] for i in range(MEASURES)]
+    counts = [F.count_if(F.col("quality") == label) for label in (1, 0)]
+    n_good, n_bad, *deviation = rows.agg(*counts, *map(F.stddev_pop, each)).first()
+    if not n_good or not n_bad:
+        return PreferenceModel(np.zeros(MEASURES), 60.0 if n_bad else -60.0)
+    scale = np.array([d if d > 0 else 1.0 for d in deviation])
+    weights = fit_preferences(materialize(deal_blocks(rows, n_good, n_bad, rows_per_block)), scale)
+    scores = reduce(add, (m * float(w) for m, w in zip(each, weights)))
+    return PreferenceModel(weights, quantile_line(rows.select(scores.alias("value")), n_bad))
 
 
 def quality_column(text: str, model: PreferenceModel) -> Column:

@@ -30,10 +30,30 @@ def test_held_out_texts_are_told_apart(spark):
     assert np.allclose([r.score for r in asked.orderBy("doc_id").collect()], scores)
 
 
-def test_line_is_a_quantile():
-    good, bad = np.array([5.0, 6.0, 7.0, 1.0]), np.array([0.0, 2.0])
-    assert quality.quantile_line(good, bad, 4, 2) == 1.5
-    assert quality.quantile_line(np.array([3.0]), np.array([1.0]), 900, 100) == 2.0
+def test_line_is_a_quantile(spark):
+    line = lambda values, below: quality.quantile_line(spark.createDataFrame([(v,) for v in values], "value double"), below)
+    assert line([5.0, 6.0, 7.0, 1.0, 0.0, 2.0], 2) == 1.5
+    assert line([3.0] * 900 + [1.0] * 100, 100) == 2.0
+    assert line([3.0] * 900 + [1.0] * 100, 101) == 3.0
+    values = np.random.default_rng(4).lognormal(0, 4, 5000)
+    assert line(values.tolist(), 1234) == np.sort(values)[1233:1235].mean()
+
+
+def test_all_labelled_documents_count(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(["ab", "Cde", "f|", "gh.", "9", "ijklm"]) for _ in range(rng.randrange(3, 30))) for _ in range(9000)]
+    rows = [(i, text, int(text.count("|") < 4 or i % 7 == 0)) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(table, table.select("doc_id", "quality"), rows_per_block=1000)
+    assert (model.scores(texts) < quality.THRESHOLD).sum() == sum(not good for *_, good in rows)
+
+
+def test_a_rare_label_is_in_every_block(spark):
+    rows = [(i, int(i >= 5), [float(i)]) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, quality int, measures array<double>")
+    blocks = quality.deal_blocks(table, 995, 5, 100).collect()
+    assert len(blocks) == 10 and all(sorted(b.bad) == [0, 1, 2, 3, 4] for b in blocks)
+    assert sorted(v for b in blocks for v in b.good) == list(range(5, 1000))
 
 
 def test_odd_labels_and_texts(spark):
