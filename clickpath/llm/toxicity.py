@@ -35,6 +35,8 @@ LEAST_TEXTS = 2
 FACTORS = 8
 EPOCHS = 6
 BATCH = 128
+#: Steps of the fit at least; a few texts are gone through more often for that.
+LEAST_STEPS = 18
 STEP = 0.02
 DECAY = 1e-3
 THRESHOLD = 0.7
@@ -100,7 +102,8 @@ def fit(terms: np.ndarray, positions: list[np.ndarray], labels: np.ndarray, seed
     rng = np.random.default_rng(seed)
     machine = FactorizationMachine(terms, 0.0, np.zeros(len(terms)), rng.normal(0, 0.05, (len(terms), FACTORS)))
     seen = [1e-8, np.full(len(terms), 1e-8), np.full((len(terms), FACTORS), 1e-8)]
-    for _ in range(EPOCHS):
+    batches = -(-len(positions) // BATCH)
+    for _ in range(max(EPOCHS, -(-LEAST_STEPS // batches))):
         order = rng.permutation(len(positions))
         for at in range(0, len(order), BATCH):
             rows = order[at : at + BATCH]

@@ -158,3 +158,11 @@ def test_toxicity_learns_rare_insults_beside_many_common_ones(spark):
     machine = toxicity.train(table, table.select("doc_id", "toxic"))
     assert np.mean([machine.score(f"w1 w2 {word}") >= toxicity.THRESHOLD for word in rare]) > 0.9
     assert machine.score("w1 w2 w3") < 0.5
+
+
+def test_a_few_labelled_texts_are_enough_for_toxicity():
+    labels = np.arange(60) % 3 == 0
+    positions = [np.arange(3 if toxic else 0) for toxic in labels]
+    machine = toxicity.fit(np.arange(3), positions, labels.astype(float))
+    scores = machine.logits(np.arange(3), np.array([0]), np.array([3]))[0]
+    assert 1 / (1 + np.exp(-scores[0])) >= toxicity.THRESHOLD
