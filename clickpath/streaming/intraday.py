@@ -25,7 +25,7 @@ from clickpath.functions import parse_export_date
 from clickpath.operators.normalize import normalize_events
 from clickpath.plans.daily import write_report_days
 from clickpath.plans.reports import daily_device_reports, report_days
-from clickpath.schemas import FLAT_COLUMNS, RAW_EVENT_SCHEMA
+from clickpath.schemas import FLAT_COLUMNS, FLAT_SCHEMA, RAW_EVENT_SCHEMA
 from clickpath.sources.flat_table import read_flat_events, read_stored
 
 SUMS_SCHEMA = "event_date date, platform string, events long, purchases long, revenue double, batch_id long"
@@ -165,10 +165,11 @@ def session_attribution_stream(
     longer count.
     """
     spark = stream.sparkSession
+    stored_schema = StructType([*FLAT_SCHEMA.fields, StructField("batch_id", LongType())])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         _write_batch(normalize_events(batch), flat_sink, batch_id)
-        stored = spark.read.parquet(flat_sink)
+        stored = read_stored(spark, flat_sink, stored_schema)
         touched = stored.where(F.col("batch_id") == batch_id).agg(F.min("event_date")).first()[0]
         if touched is None:
             return

@@ -295,3 +295,13 @@ def test_streamed_report_reads_an_export_of_several_files(spark, scratch):
     normalize_events(earlier).write.parquet(str(scratch / "events_treated.parquet"))
     report = catalog.stream_session_attribution(spark, str(scratch))
     assert [(r.event_date, r.sessions) for r in report.collect()] == [(dt.date(2025, 12, 10), 4)]
+
+
+def test_streams_accept_an_export_without_rows(spark, scratch):
+    export, history = str(scratch / "ga_events_intraday.parquet"), str(scratch / "events_treated.parquet")
+    raw_frame(spark, []).write.parquet(export)
+    normalize_events(raw_frame(spark, [])).write.parquet(history)
+    assert catalog.stream_session_attribution(spark, str(scratch)).count() == 0
+    assert catalog.stream_dedupe_intraday(spark, str(scratch)).count() == 0
+    assert catalog.stream_normalize_intraday(spark, str(scratch)).count() == 0
+    assert catalog.stream_intraday_totals(spark, str(scratch)).count() == 0
