@@ -37,7 +37,8 @@ def write_report_days(report: DataFrame, path: str, days: list[dt.date]) -> None
     one row of NULLs, which read_report leaves out. A day recomputed to nothing
     thereby loses its old rows.
     """
-    marks = report.sparkSession.createDataFrame([(day,) for day in days], "event_date date")
+    dates = F.array(*map(F.lit, days)).cast("array<date>")
+    marks = report.sparkSession.range(1).select(F.explode(dates).alias("event_date"))
     (
         report.unionByName(marks, allowMissingColumns=True)
         .write.mode("overwrite")

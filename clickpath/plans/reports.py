@@ -28,6 +28,7 @@ from clickpath.operators.credit import (
     reconcile_column,
 )
 from clickpath.operators.metrics import channel_report, join_session_metrics, session_metrics
+from clickpath.operators.scans import with_key_summary
 from clickpath.operators.sessions import collapse_sessions, merge_session_days, session_days, with_session_key
 from clickpath.operators.touches import with_event_channels
 from clickpath.runtime import materialize
@@ -184,23 +185,19 @@ def daily_device_reports(flat: DataFrame, start, end) -> DataFrame:
 
     Session ids are repaired once (the repair only looks within a device's
     day, so it does not depend on the report day). Events are reduced to one
-    row per session and event date. Only these rows are repeated for every
-    report day whose history holds them (at most pad_days + 1 times), with the
-    device id scoped by that day, so that sessions, lookbacks and the metrics
-    join never mix report days; the session date must equal the scope day. The scoped device id only exists
+    row per session and event date. Only these rows are repeated for the
+    report days whose history holds them, with the device id scoped by that day,
+    so that sessions, lookbacks and the metrics join never mix report days. As
+    only sessions dated on the report day count, and credit stays within a device,
+    a device's rows are repeated just for the days on which it has events
+    (at most pad_days + 1 times). The scoped device id only exists
     inside the job: the report carries no ids, and per-day distinct counts
     are unchanged by a prefix shared within the day.
     """
     first, last = as_date(start), as_date(end)
     cfg = daily_preset(first + dt.timedelta(days=1)).with_(start=first, end=last)
-    parts = session_days(keyed_events(flat, cfg))
-    scope = F.explode(
-        F.sequence(
-            F.greatest(F.col("event_date"), F.lit(first)),
-            F.least(F.date_add(F.col("event_date"), cfg.pad_days), F.lit(last)),
-        )
-    )
-    scoped = parts.select("*", scope.alias("_day")).withColumn("user_pseudo_id", _scoped_device("_day"))
+    parts = materialize(session_days(keyed_events(flat, cfg)))
+    scoped = repeat_for_active_days(parts, cfg).withColumn("user_pseudo_id", _scoped_device("_day"))
     sessions = materialize(merge_session_days(scoped, scope=("_day",)))
     credited = attribute_sessions(sessions, cfg)
     dated = credited.where(F.col("event_date") == F.col("_day")).drop("_day")
@@ -210,6 +207,16 @@ def daily_device_reports(flat: DataFrame, start, end) -> DataFrame:
     return channel_report(joined)
 
 
+def repeat_for_active_days(parts: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Rows of session_days, once for each report day (_day) on which their device has
+    events and whose history holds them. Reads parts three times."""
+    date = F.col("event_date")
+    active = F.collect_set(F.when(date.between(F.lit(cfg.start), F.lit(cfg.end)), date)).alias("_active")
+    rows = with_key_summary(parts, ["user_pseudo_id"], [active], "session_number", cfg.hot_key_rows)
+    reached = F.filter("_active", lambda day: day.between(date, F.date_add(date, cfg.pad_days)))
+    return rows.select(*parts.columns, F.explode(reached).alias("_day"))
+
+
 def _scoped_device(day: str):
     return F.concat(F.col(day).cast("string"), F.lit("#"), F.col("user_pseudo_id"))
 

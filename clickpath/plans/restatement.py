@@ -16,8 +16,8 @@ from clickpath.config import as_date, daily_preset
 from clickpath.operators.sessions import DEVICE
 from clickpath.plans.daily import write_report_days
 from clickpath.plans.reports import daily_device_reports, report_days
-from clickpath.runtime import materialize
-from clickpath.schemas import ATTRIBUTION_COLUMNS
+from clickpath.runtime import materialize, new_run_dir
+from clickpath.schemas import ATTRIBUTION_COLUMNS, FLAT_COLUMNS
 from clickpath.sources.flat_table import read_flat_events, write_flat_events
 
 
@@ -74,7 +74,9 @@ def refresh_and_restate(
     therefore still finds the difference when it is repeated, and a repeated full run
     finds none. Returns the report days that were computed again.
     """
-    redelivered = materialize(redelivered)
+    staged = f"{new_run_dir(spark, 'redelivered')}/flat"
+    redelivered.select(*FLAT_COLUMNS).write.parquet(staged)
+    redelivered = read_flat_events(spark, staged)
     days = [r.event_date for r in redelivered.select("event_date").distinct().collect()]
     stored, delivered = read_flat_events(spark, flat_path), F.col("event_date").isin(days)
     refreshed = stored.where(~delivered).unionByName(redelivered.select(*stored.columns))

@@ -7,7 +7,9 @@ from compare import diff, spark_rows
 from pyspark.sql import functions as F
 from rows import flat_event, flat_frame
 
-from clickpath.plans import catalog, daily, restatement
+from clickpath.config import daily_preset
+from clickpath.operators.sessions import session_days
+from clickpath.plans import catalog, daily, reports, restatement
 from clickpath.sources.flat_table import read_flat_events, write_flat_events
 
 
@@ -40,6 +42,18 @@ def test_only_days_that_a_change_reaches_are_redone(spark, scratch):
     assert restatement.refresh_and_restate(spark, flat_frame(spark, again), flat, report, *period) == []
 
 
+@pytest.mark.parametrize("hot_rows", [1, 100])
+def test_history_is_repeated_only_for_days_with_events_of_the_device(spark, hot_rows):
+    # made-up visits: "a" comes on three days of the period, "b" only before it
+    visits = [visit("a", "2025-11-30"), visit("a", "2025-12-01"), visit("a", "2025-12-20"), visit("a", "2025-12-31"),
+              visit("b", "2025-11-30")]
+    cfg = daily_preset("2025-12-02").with_(end=dt.date(2025, 12, 31), hot_key_rows=hot_rows)
+    parts = session_days(reports.keyed_events(flat_frame(spark, visits), cfg))
+    rows = reports.repeat_for_active_days(parts, cfg).select("event_date", "_day").collect()
+    assert sorted((r.event_date.day, r._day.day) for r in rows) == [
+        (1, 1), (1, 20), (1, 31), (20, 20), (20, 31), (30, 1), (30, 20), (31, 31)]
+
+
 def test_changes_are_compared_as_multisets(spark):
     one, other = visit("a", "2025-12-01", ep_page_location="x"), visit("a", "2025-12-01", ep_page_referrer="x")
 
