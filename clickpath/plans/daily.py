@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +19,7 @@ from clickpath.operators.normalize import normalize_events
 from clickpath.plans.reports import daily_device_report, daily_device_reports, report_days
 from clickpath.schemas import RAW_EVENT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA
 from clickpath.sources.export import DAILY_SUFFIX_PATTERN, read_event_shards, yesterday_suffix
-from clickpath.sources.flat_table import read_flat_events, read_stored, write_flat_events
+from clickpath.sources.flat_table import read_flat_events, write_flat_events
 
 QUARANTINE_COLUMNS = ("table_suffix", "event_timestamp", "user_pseudo_id", "event_name", "reason", "repeated_key")
 
@@ -50,7 +51,13 @@ def write_report_days(report: DataFrame, path: str, days: list[dt.date]) -> None
 
 def read_report(spark: SparkSession, path: str, columns=REPORT_COLUMNS) -> DataFrame:
     """The report rows stored at path; none before the first day was reported."""
-    return read_stored(spark, path, REPORT_SCHEMA).where(F.col("sessions").isNotNull()).select(*columns)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], REPORT_SCHEMA)
+    return stored.where(F.col("sessions").isNotNull()).select(*columns)
 
 
 def daily_refresh_report(spark: SparkSession, raw_paths, flat_path: str, report_path: str, run_date) -> DataFrame:
