@@ -17,7 +17,7 @@ import codecs
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No piece crosses the border of a word with its space, so words are looked up before they are cut up.
 WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Remembered words, and remembered moves and looks ahead; either memory starts afresh beyond it.
-REMEMBERED = 500_000
+#: Words and moves that a worker remembers: at most twice as many. Rare ones are forgotten, so its memory
+#: doesn't grow with the text it has seen. Frequent words are few; moves are many, and slow to work out again.
+WORDS_REMEMBERED = 1 << 17
+MOVES_REMEMBERED = 1 << 18
 LONGEST_REMEMBERED = 64
 GLANCE = 6
 DECODED_AT_ONCE = 4096
@@ -39,6 +41,25 @@ DECODED_AT_ONCE = 4096
 NEVER = float("inf")
 
 
+class Recent(dict):
+    """A function's results for the keys asked last: when `most` are there, they wait in `older` to be asked again."""
+
+    def __init__(self, compute: Callable, most: int):
+        super().__init__()
+        self.compute, self.most, self.older = compute, most, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+
 class Transducer:
     def __init__(self, rank_file: bytes):
         """rank_file: lines of a base64 token and its rank; all 256 single bytes must be tokens."""
@@ -48,9 +69,9 @@ class Transducer:
         self.begun = {token[:n] for token in self.ranks for n in range(1, len(token) + 1)}
         self.split = regex.compile(PATTERN).findall
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, float, float]]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words = Recent(self.encode_word, WORDS_REMEMBERED)
         self.glances: dict[bytes, bytes] = {}
-        self.moves: dict[tuple[bytes, bytes], bytes | None] = {}
+        self.moves = Recent(self.move, MOVES_REMEMBERED)
 
     def last_merge(self, token: bytes) -> list[bytes]:
         """The two parts that merging joins last to make a token."""
@@ -94,19 +115,19 @@ class Transducer:
             end = at + 1
             while end <= len(data) and data[at:end] in self.begun:
                 if data[at:end] in self.ranks:
-                    found = data[at:end]
+                    found = self.tokens[self.ranks[data[at:end]]]
                 end += 1
             if end - at <= len(glance) or len(glance) < GLANCE:  # more input wouldn't change it
+                if len(self.glances) >= 2 * MOVES_REMEMBERED:
+                    self.glances.clear()
                 self.glances[glance] = found
         return found
 
-    def move(self, state: bytes, seen: bytes) -> bytes | None:
-        """The longest token that `seen` starts with and that may follow the state (none at the start)."""
-        key = state, seen
-        if key not in self.moves:
-            fits = (seen[:n] for n in range(len(seen), 0, -1))
-            self.moves[key] = next((t for t in fits if t in self.ranks and (not state or self.may_follow(state, t))), None)
-        return self.moves[key]
+    def move(self, key: tuple[bytes, bytes]) -> bytes | None:
+        """The longest token that what is seen starts with and that may follow the state (none at the start)."""
+        state, seen = key
+        fits = (self.tokens[self.ranks[seen[:n]]] for n in range(len(seen), 0, -1) if seen[:n] in self.ranks)
+        return next((token for token in fits if not state or self.may_follow(state, token)), None)
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode("utf-8", "surrogatepass")
@@ -115,40 +136,25 @@ class Transducer:
         path, state, at, moves = [], b"", 0, self.moves
         while at < len(data):
             seen = self.glances.get(data[at : at + GLANCE]) or self.look_ahead(data, at)
-            token = moves.get((state, seen)) or self.move(state, seen)
+            token = moves[state, seen]
             while token is None:
                 shorter = path.pop()
                 at -= len(shorter)
                 state = path[-1] if path else b""
-                token = self.move(state, shorter[:-1]) if len(shorter) > 1 else None
+                token = moves[state, shorter[:-1]] if len(shorter) > 1 else None
             path.append(token)
             state = token
             at += len(token)
         return tuple([self.ranks[token] for token in path])
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        if len(self.moves) + len(self.glances) > 2 * REMEMBERED:
-            self.moves.clear()
-            self.glances.clear()
         if word.isalpha() or word[1:].isalpha() and word[0] == " ":  # one piece, without asking the pattern
-            ids = self.encode_piece(word)
-        else:
-            ids = tuple([token for piece in self.split(word) for token in self.encode_piece(piece)])
-        if len(word) <= LONGEST_REMEMBERED:
-            self.words[word] = ids
-        return ids
+            return self.encode_piece(word)
+        known = self.words.get
+        return tuple([token for piece in self.split(word) for token in known(piece) or self.encode_piece(piece)])
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known = self.words
-        for word in WORDS.findall(text):
-            found = known.get(word)
-            if found is None:
-                found = self.encode_word(word)
-            ids += found
-        return ids
+        return list(chain.from_iterable(map(self.words.__getitem__, WORDS.findall(text))))
 
     def decode(self, ids: Sequence[int]) -> Iterator[str]:
         """Text as it becomes certain: a character whose bytes aren't all there waits for the next tokens."""

@@ -1,5 +1,6 @@
 """Vector searches, address filter, tokens and toxicity."""
 
+import base64
 import os
 from pathlib import Path
 
@@ -121,6 +122,20 @@ def test_tokens_equal_the_library(spark):
             assert row.ids == library.encode_ordinary(text)
 
 
+def test_encoder_forgets_rare_words(monkeypatch):
+    tokens = [bytes([b]) for b in range(256)] + [b"12", b"34", b"123", b" 1"]
+    vocabulary = b"\n".join(base64.b64encode(t) + b" %d" % rank for rank, t in enumerate(tokens))
+    text = " ".join(f"{n}, {n}a" for n in range(5000))
+    ids = byte_pairs.Transducer(vocabulary).encode(text)
+    monkeypatch.setattr(byte_pairs, "WORDS_REMEMBERED", 50)
+    monkeypatch.setattr(byte_pairs, "MOVES_REMEMBERED", 20)
+    machine = byte_pairs.Transducer(vocabulary)
+    assert machine.encode(text) == ids
+    assert len(machine.words) + len(machine.words.older) <= 100
+    assert len(machine.moves) + len(machine.moves.older) <= 40
+    assert len(machine.glances) <= 40
+
+
 def test_equal_neighbours_are_computed_once():
     asked = []
     assert byte_pairs.each_once(lambda v: asked.append(v) or v, [1, 1, 2, None, None, 1]) == [1, 1, 2, None, None, 1]
